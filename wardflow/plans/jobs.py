@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import appointments as appt_ops
+from wardflow.operators import approx, quality, synthetic
 from wardflow.operators import billing as billing_ops
 from wardflow.operators import demos
 from wardflow.operators import extract as extract_ops
@@ -131,3 +132,100 @@ def appointment_billing_extract_rows(spark: SparkSession, base_dir: str) -> Data
     billing, patients, appointments = _tables(spark, base_dir, "billing", "patients",
                                               "appointments")
     return appt_ops.appointment_billing_extract(billing, patients, appointments)
+
+
+# -- data quality ------------------------------------------------------------------
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.null_profile(extract_unsorted(spark, base_dir))
+
+
+def source_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("patients", "billing", "appointments")
+    return quality.source_null_profile(dict(zip(names, _tables(spark, base_dir, *names))))
+
+
+def negative_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.negative_count(read_table(spark, base_dir, "billing"))
+
+
+def sentinel_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.sentinel_count(read_table(spark, base_dir, "billing"))
+
+
+def billing_defect_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.billing_defect_profile(read_table(spark, base_dir, "billing"))
+
+
+def extract_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.extract_contract_check(extract_unsorted(spark, base_dir),
+                                          read_table(spark, base_dir, "patients"))
+
+
+# -- approximate reports -------------------------------------------------------------
+
+def approx_distinct_billed_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_billed_patients(read_table(spark, base_dir, "billing"))
+
+
+def approx_charge_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_charge_quantiles(read_table(spark, base_dir, "billing"))
+
+
+def approx_balance_median_by_insurance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_balance_median_by_insurance(extract_unsorted(spark, base_dir))
+
+
+def approx_frequent_billed_patients(spark: SparkSession, base_dir: str,
+                                    share: float = 0.01) -> DataFrame:
+    return approx.approx_frequent_billed_patients(read_table(spark, base_dir, "billing"), share)
+
+
+def approx_missing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_missing_rates(read_table(spark, base_dir, "billing"))
+
+
+# -- synthetic data and defect injection --------------------------------------------
+
+def synthetic_categories(spark: SparkSession, base_dir: str,
+                         seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    patients = read_table(spark, base_dir, "patients").select("patient_id")
+    return synthetic.category_draw(patients, seed=seed)
+
+
+def synthetic_payment_split(spark: SparkSession, base_dir: str,
+                            seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    billing = read_table(spark, base_dir, "billing").select("bill_id", "amount_charged")
+    return synthetic.payment_split(billing, seed=seed).select(
+        "bill_id", "amount_charged", "insurance_paid", "patient_paid")
+
+
+def inject_nulls(spark: SparkSession, base_dir: str, column: str = "amount_charged",
+                 rate: float = 0.05, seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    return synthetic.inject_nulls(read_table(spark, base_dir, "billing"), column, rate, seed)
+
+
+def inject_negatives(spark: SparkSession, base_dir: str, rate: float = 0.02,
+                     seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    return synthetic.inject_negatives(read_table(spark, base_dir, "billing"), rate, seed)
+
+
+def inject_sentinels(spark: SparkSession, base_dir: str, rate: float = 0.03,
+                     seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    return synthetic.inject_sentinels(read_table(spark, base_dir, "billing"), rate, seed=seed)
+
+
+def inject_mismatches(spark: SparkSession, base_dir: str, share: float = 0.05,
+                      seed: int = synthetic.DEFAULT_SEED) -> DataFrame:
+    return synthetic.inject_mismatches(read_table(spark, base_dir, "billing"), share, seed)
+
+
+def synthetic_source_split(spark: SparkSession, base_dir: str,
+                           seed: int = synthetic.DEFAULT_SEED,
+                           run_date: dt.date | str | None = None) -> DataFrame:
+    """Synthetic records for every patient id on file, split into the two
+    source tables, and the extract computed from them."""
+    keys = read_table(spark, base_dir, "patients").select("patient_id")
+    records = synthetic.synthetic_records(keys, seed, run_date)
+    patients, billing = synthetic.split_sources(records)
+    return extract_ops.extract_rows(patients, billing, "synthetic", run_date)
