@@ -202,3 +202,21 @@ EXTRACT_AS_OF_POSTING_SQL = (
         billing="(SELECT * FROM billing "
                 "WHERE posted_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00')")
     + "ORDER BY outstanding_balance DESC NULLS LAST, patient_id")
+
+
+def _visit_extract_sql() -> str:
+    from wardflow.operators.appointments import LATEST_VERSIONS_SQL
+    return f"""
+WITH extract AS ({EXTRACT_SQL.format(billing="billing")}),
+latest AS ({LATEST_VERSIONS_SQL}),
+visits AS (
+    SELECT patient_id, COUNT(*) AS num_appointments, MAX(scheduled_at) AS last_visit_at
+    FROM latest WHERE patient_id IS NOT NULL GROUP BY patient_id
+)
+SELECT e.*, COALESCE(v.num_appointments, 0) AS num_appointments, v.last_visit_at
+FROM extract e LEFT JOIN visits v ON e.patient_id = v.patient_id
+ORDER BY e.outstanding_balance DESC NULLS LAST, e.patient_id
+"""
+
+
+PATIENT_VISIT_BILLING_EXTRACT_SQL = _visit_extract_sql()
