@@ -103,6 +103,8 @@ def _segmented_cumsum(values: np.ndarray, new_run: np.ndarray, carry_in: int) ->
     """
     total = np.cumsum(values, dtype=np.int64)
     starts = np.flatnonzero(new_run)
+    if len(starts) == 0:
+        return total + carry_in
     before_start = np.where(starts > 0, total[np.maximum(starts - 1, 0)], 0)
     run_index = np.cumsum(new_run) - 1
     offset = np.where(run_index >= 0, before_start[np.maximum(run_index, 0)], -carry_in)
