@@ -106,28 +106,22 @@ def doctor_workload(doctors: DataFrame, appointments: DataFrame) -> DataFrame:
                     "first_visit", "last_visit"))
 
 
-def _left_join_splitting_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` with NULL keys kept out of the shuffle.
-
-    NULL keys never match, yet a hash exchange would send all of them to one
-    task; they are passed through with NULL right-side columns instead.
-    """
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields
-             if f.name != key]
-    with_key = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    without_key = left.where(F.col(key).isNull()).select(*left.columns, *extra)
-    return with_key.unionByName(without_key)
-
-
 def appointment_billing_extract(billing: DataFrame, patients: DataFrame,
                                 appointments: DataFrame) -> DataFrame:
-    """One row per bill with its patient's names and its visit's chosen version."""
+    """One row per bill with its patient's names and its visit's chosen version.
+
+    Billing is the preserved (left) side of both left joins, which is the
+    side adaptive execution may split when a key is skewed: the house
+    account's bills and the many bills without an appointment (all NULL
+    keys hash to one partition) are divided across tasks, while billing is
+    scanned once. Both right sides have one row per key.
+    """
     people = patients.select("patient_id", "first_name", "last_name", "insurance_type")
     visits = latest_versions(appointments).select(
         "appointment_id", "scheduled_at", F.col("status").alias("appointment_status"),
         "doctor_id")
-    with_people = _left_join_splitting_nulls(billing, people, "patient_id")
-    with_visits = _left_join_splitting_nulls(with_people, visits, "appointment_id")
+    with_people = billing.join(people, "patient_id", "left")
+    with_visits = with_people.join(visits, "appointment_id", "left")
     return with_visits.select(
         "bill_id", "patient_id", "first_name", "last_name", "insurance_type",
         "appointment_id", "scheduled_at", "appointment_status", "doctor_id",
