@@ -95,60 +95,62 @@ _INPUTS = {"seq": "one", "n_charged": "has_charge", "charged_cents": "charge",
            "n_balance": "has_balance", "balance_cents": "balance"}
 
 
-def _segmented_cumsum(values: np.ndarray, new_run: np.ndarray, carry_in: int) -> np.ndarray:
-    """Cumulative sums restarting wherever ``new_run`` is set.
+def _running_sums_per_partition(sums: list[str], inputs: dict[str, str]):
+    """Build the per-partition pass of :func:`running_patient_balance`.
 
-    Rows before the first restart continue a run from the previous batch,
-    whose running total is ``carry_in``.
+    Everything the pass needs is defined inside this closure, so Spark ships
+    it to Python workers by value and workers need no import of this package.
     """
-    total = np.cumsum(values, dtype=np.int64)
-    starts = np.flatnonzero(new_run)
-    if len(starts) == 0:
-        return total + carry_in
-    before_start = np.where(starts > 0, total[np.maximum(starts - 1, 0)], 0)
-    run_index = np.cumsum(new_run) - 1
-    offset = np.where(run_index >= 0, before_start[np.maximum(run_index, 0)], -carry_in)
-    return total - offset
-
-
-def _local_running_sums(batches):
-    """Per-partition running sums over rows sorted by patient and bill order.
-
-    Marks the first row of the partition (``is_head``) and the last one
-    (``is_tail``); the tail row carries the totals of the partition's last
-    patient run, which is all a later partition needs to continue that run.
-    """
-    part = TaskContext.get().partitionId()
-    last_pid = None
-    carry = dict.fromkeys(_SUMS, 0)
-    pending = None
-    first_batch = True
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pid = pdf["patient_id"].to_numpy()
-        new_run = np.empty(len(pid), dtype=bool)
-        new_run[0] = last_pid is None or pid[0] != last_pid
-        new_run[1:] = pid[1:] != pid[:-1]
-        out = pd.DataFrame({"patient_id": pdf["patient_id"], "bill_id": pdf["bill_id"],
-                            "bill_date": pdf["bill_date"]})
-        out["part"] = np.int32(part)
-        for name in _SUMS:
-            values = pdf[_INPUTS[name]].to_numpy(dtype=np.int64)
-            out[name] = _segmented_cumsum(values, new_run, carry[name])
-        out["is_head"] = False
-        out["is_tail"] = False
-        if first_batch:
-            out.loc[out.index[0], "is_head"] = True
-            first_batch = False
-        last_pid = pid[-1]
-        carry = {name: int(out[name].iloc[-1]) for name in _SUMS}
+    def segmented_cumsum(values: np.ndarray, new_run: np.ndarray, carry_in: int) -> np.ndarray:
+        # Cumulative sums restarting wherever new_run is set; rows before the
+        # first restart continue a run from the previous batch (total carry_in).
+        total = np.cumsum(values, dtype=np.int64)
+        starts = np.flatnonzero(new_run)
+        if len(starts) == 0:
+            return total + carry_in
+        before_start = np.where(starts > 0, total[np.maximum(starts - 1, 0)], 0)
+        run_index = np.cumsum(new_run) - 1
+        offset = np.where(run_index >= 0, before_start[np.maximum(run_index, 0)], -carry_in)
+        return total - offset
+
+    def run(batches):
+        # Running sums per patient run over rows sorted by patient and bill
+        # order. The first row of the partition is marked is_head and the last
+        # is_tail; the tail row carries the totals of the partition's last
+        # run, which is all a later partition needs to continue that run.
+        part = TaskContext.get().partitionId()
+        last_pid = None
+        carry = dict.fromkeys(sums, 0)
+        pending = None
+        first_batch = True
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pid = pdf["patient_id"].to_numpy()
+            new_run = np.empty(len(pid), dtype=bool)
+            new_run[0] = last_pid is None or pid[0] != last_pid
+            new_run[1:] = pid[1:] != pid[:-1]
+            out = pd.DataFrame({"patient_id": pdf["patient_id"], "bill_id": pdf["bill_id"],
+                                "bill_date": pdf["bill_date"]})
+            out["part"] = np.int32(part)
+            for name in sums:
+                values = pdf[inputs[name]].to_numpy(dtype=np.int64)
+                out[name] = segmented_cumsum(values, new_run, carry[name])
+            out["is_head"] = False
+            out["is_tail"] = False
+            if first_batch:
+                out.loc[out.index[0], "is_head"] = True
+                first_batch = False
+            last_pid = pid[-1]
+            carry = {name: int(out[name].iloc[-1]) for name in sums}
+            if pending is not None:
+                yield pending
+            pending = out
         if pending is not None:
+            pending.loc[pending.index[-1], "is_tail"] = True
             yield pending
-        pending = out
-    if pending is not None:
-        pending.loc[pending.index[-1], "is_tail"] = True
-        yield pending
+
+    return run
 
 
 def _cents_to_money(cents: str, count: str) -> F.Column:
@@ -190,7 +192,8 @@ def running_patient_balance(billing: DataFrame, partitions: int | None = None) -
                     balance.isNotNull().cast("long").alias("has_balance"),
                     F.coalesce((balance * 100).cast("long"), F.lit(0).cast("long")).alias("balance")))
     ordered = base.repartitionByRange(n_parts, *_ORDER).sortWithinPartitions(*_ORDER)
-    local = ordered.mapInPandas(_local_running_sums, _LOCAL_SCHEMA).checkpoint(eager=True)
+    local = (ordered.mapInPandas(_running_sums_per_partition(list(_SUMS), dict(_INPUTS)),
+                                 _LOCAL_SCHEMA).checkpoint(eager=True))
 
     marks = local.where(F.col("is_head") | F.col("is_tail"))
     heads = marks.where("is_head").select("part", "patient_id", F.lit(0).alias("kind"),
