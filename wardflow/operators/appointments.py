@@ -185,3 +185,26 @@ FROM billing b
 LEFT JOIN patients p ON b.patient_id = p.patient_id
 LEFT JOIN latest l ON b.appointment_id = l.appointment_id
 """
+
+
+def appointment_status_summary(appointments: DataFrame) -> DataFrame:
+    """Current appointment versions per department, UTC month of the slot and
+    normalised status (trimmed, lower-cased; NULL stays NULL), so repeats and
+    superseded versions count once."""
+    chosen = latest_versions(appointments)
+    return (chosen.groupBy("department_id",
+                           F.trunc(F.to_date("scheduled_at"), "month").alias("month"),
+                           F.lower(F.trim("status")).alias("status"))
+            .agg(F.count(F.lit(1)).alias("appointments"))
+            .orderBy(F.asc_nulls_last("department_id"), F.asc_nulls_last("month"),
+                     F.asc_nulls_last("status")))
+
+
+APPOINTMENT_STATUS_SUMMARY_SQL = f"""
+SELECT department_id,
+       CAST(date_trunc('month', CAST(timezone('UTC', scheduled_at) AS DATE)) AS DATE) AS month,
+       lower(trim(status)) AS status, COUNT(*) AS appointments
+FROM ({LATEST_VERSIONS_SQL}) latest
+GROUP BY 1, 2, 3
+ORDER BY department_id ASC NULLS LAST, month ASC NULLS LAST, status ASC NULLS LAST
+"""

@@ -197,3 +197,41 @@ FROM extract""" for i, c in enumerate(schemas.EXTRACT_COLUMNS)]
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def duplicate_registrations(patients: DataFrame) -> DataFrame:
+    """Second registrations of a person already on file.
+
+    A patient is a repeat registration when a patient with a smaller id has
+    exactly the same first name, last name, birth date and email (all four
+    present; values compare exactly). One row per repeat registration with
+    the id it repeats (the smallest id of the person) and how many
+    registrations the person has. Identities are grouped first (partial
+    aggregation), and only people with more than one registration are joined
+    back to their rows.
+    """
+    identity = ["first_name", "last_name", "date_of_birth", "email"]
+    present = patients.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
+                             & F.col("date_of_birth").isNotNull() & F.col("email").isNotNull())
+    people = (present.groupBy(*identity)
+              .agg(F.min("patient_id").alias("first_registration_id"),
+                   F.count(F.lit(1)).alias("registrations"))
+              .where(F.col("registrations") > 1))
+    return (present.select("patient_id", *identity).join(people, identity, "inner")
+            .where(F.col("patient_id") != F.col("first_registration_id"))
+            .select("patient_id", "first_registration_id", *identity, "registrations"))
+
+
+DUPLICATE_REGISTRATIONS_SQL = """
+SELECT patient_id, first_registration_id, first_name, last_name, date_of_birth, email,
+       registrations
+FROM (
+    SELECT patient_id, first_name, last_name, date_of_birth, email,
+           MIN(patient_id) OVER w AS first_registration_id, COUNT(*) OVER w AS registrations
+    FROM patients
+    WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND date_of_birth IS NOT NULL
+      AND email IS NOT NULL
+    WINDOW w AS (PARTITION BY first_name, last_name, date_of_birth, email)
+) x
+WHERE registrations > 1 AND patient_id <> first_registration_id
+"""

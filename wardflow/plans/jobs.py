@@ -229,3 +229,18 @@ def synthetic_source_split(spark: SparkSession, base_dir: str,
     records = synthetic.synthetic_records(keys, seed, run_date)
     patients, billing = synthetic.split_sources(records)
     return extract_ops.extract_rows(patients, billing, "synthetic", run_date)
+
+
+def synthetic_records(spark: SparkSession, base_dir: str, seed: int = synthetic.DEFAULT_SEED,
+                      run_date: dt.date | str | None = None) -> DataFrame:
+    """One seeded synthetic record (21 columns, defects planted) per patient id on file."""
+    keys = read_table(spark, base_dir, "patients").select("patient_id")
+    return synthetic.synthetic_records(keys, seed, run_date)
+
+
+def duplicate_patient_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_registrations(read_table(spark, base_dir, "patients"))
+
+
+def appointment_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return appt_ops.appointment_status_summary(read_table(spark, base_dir, "appointments"))
