@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,17 +91,20 @@ def approx_frequent_billed_patients(billing: DataFrame, share: float = 0.01,
     ``error * n``. Reporting estimates of at least ``(share - error) * n``
     therefore keeps every patient above ``share * n``, reports none below
     ``(share - error) * n``, and each estimate is within ``error * n``.
-    Summaries hold at most ``1 / error`` counters per partition.
+    Summaries hold at most ``1 / error`` counters per partition; they are
+    checkpointed once, then read twice (for the row total and the merge).
     """
     capacity = int(np.ceil(1.0 / error))
     schema = T.StructType([T.StructField("patient_id", T.LongType()),
                            T.StructField("count", T.LongType())])
-    summaries = billing.select("patient_id").mapInPandas(_misra_gries(capacity), schema)
-    merged = summaries.groupBy("patient_id").agg(F.sum("count").alias("bills"))
-    total = F.sum(F.when(F.col("patient_id").isNull(), F.col("bills"))).over(Window.partitionBy())
-    return (merged.withColumn("n", total)
-            .where(F.col("patient_id").isNotNull()
-                   & (F.col("bills") >= F.lit(share - error) * F.col("n")))
+    summaries = (billing.select("patient_id")
+                 .mapInPandas(_misra_gries(capacity), schema)
+                 .checkpoint(eager=True))
+    total = summaries.where(F.col("patient_id").isNull()).agg(F.sum("count")).collect()[0][0]
+    cutoff = (share - error) * float(total or 0)
+    return (summaries.where(F.col("patient_id").isNotNull())
+            .groupBy("patient_id").agg(F.sum("count").alias("bills"))
+            .where(F.col("bills") >= F.lit(cutoff))
             .select("patient_id", F.col("bills").cast("long").alias("bills")))
 
 
