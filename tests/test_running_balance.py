@@ -15,7 +15,7 @@ from wardflow.operators.billing import running_patient_balance
 from helpers import spark_rows, sort_key
 
 
-def _window_reference(billing):
+def _window_expected(billing):
     w = (Window.partitionBy("patient_id")
          .orderBy(F.asc_nulls_last("bill_date"), "bill_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -54,7 +54,7 @@ def test_matches_window_with_small_batches(spark):
     try:
         billing = _bills(spark)
         got = spark_rows(running_patient_balance(billing, partitions=7))
-        want = spark_rows(_window_reference(billing))
+        want = spark_rows(_window_expected(billing))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(got, key=sort_key) == sorted(want, key=sort_key)

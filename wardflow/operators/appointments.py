@@ -128,7 +128,7 @@ def appointment_billing_extract(billing: DataFrame, patients: DataFrame,
         "amount_charged", "patient_paid", "insurance_paid", "bill_date", "payment_status")
 
 
-# -- reference SQL (DuckDB dialect, over views named after the tables) -------------
+# -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 LATEST_VERSIONS_SQL = """
 SELECT appointment_id, patient_id, doctor_id, department_id, scheduled_at, status, reason,

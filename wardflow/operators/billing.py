@@ -217,7 +217,7 @@ def running_patient_balance(billing: DataFrame, partitions: int | None = None) -
     )
 
 
-# -- reference SQL (DuckDB dialect, over views named after the tables) -------------
+# -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 MONTHLY_BILLING_SUMMARY_SQL = """
 SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month,

@@ -99,7 +99,7 @@ def left_join_detail(patients: DataFrame, billing: DataFrame) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
-# -- reference SQL (DuckDB dialect, over views named after the tables) -------------
+# -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 DISTINCT_INSURANCE_TYPES_SQL = """
 SELECT DISTINCT insurance_type FROM patients ORDER BY insurance_type ASC NULLS LAST

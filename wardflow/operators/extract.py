@@ -138,10 +138,9 @@ def visit_billing_extract(extract_unsorted: DataFrame, chosen_appointments: Data
             .orderBy(*extract_order()))
 
 
-# -- reference SQL ---------------------------------------------------------------
-# Independent statements of the same results in portable SQL (DuckDB
-# dialect), over views named after the tables. The tests run them against
-# the same data and compare.
+# -- the same results in portable SQL (DuckDB dialect), used by the tests --------
+# Independent statements over views named after the tables; the tests run
+# them against the same data and compare.
 
 EXTRACT_SQL = """
 WITH bills AS (

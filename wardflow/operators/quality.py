@@ -140,7 +140,7 @@ def extract_contract_check(extract: DataFrame, patients: DataFrame,
             .withColumn("passed", F.col("expected") == F.col("actual")))
 
 
-# -- reference SQL (DuckDB dialect, over views named after the tables) -------------
+# -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 NEGATIVE_COUNT_SQL = """
 SELECT CAST(count_if(amount_charged < 0) AS BIGINT) AS negative_charges FROM billing
@@ -169,7 +169,7 @@ FROM billing
 
 
 def table_null_profile_sql(table: str, columns: list[str]) -> str:
-    """Reference SQL for :func:`table_null_profile` of one table."""
+    """Portable SQL computing :func:`table_null_profile` of one table."""
     parts = [f"""SELECT '{table}' AS table_name, '{c}' AS column_name,
        CAST(COUNT(*) AS BIGINT) AS row_count,
        CAST(count_if("{c}" IS NULL) AS BIGINT) AS missing_count,

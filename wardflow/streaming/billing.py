@@ -210,7 +210,7 @@ def streaming_extract_upsert(spark: SparkSession, base_dir: str,
 
 
 
-# -- reference SQL (DuckDB dialect, over views named after the tables) -------------
+# -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 DAILY_POSTINGS_SQL = """
 SELECT CAST(timezone('UTC', posted_at) AS DATE) AS posting_day,
