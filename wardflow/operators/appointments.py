@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.instants import utc_month
+
 MONEY_SUM = "decimal(28,2)"
 
 APPOINTMENT_COLUMNS = ["appointment_id", "patient_id", "doctor_id", "department_id",
@@ -193,7 +195,7 @@ def appointment_status_summary(appointments: DataFrame) -> DataFrame:
     superseded versions count once."""
     chosen = latest_versions(appointments)
     return (chosen.groupBy("department_id",
-                           F.trunc(F.to_date("scheduled_at"), "month").alias("month"),
+                           utc_month("scheduled_at").alias("month"),
                            F.lower(F.trim("status")).alias("status"))
             .agg(F.count(F.lit(1)).alias("appointments"))
             .orderBy(F.asc_nulls_last("department_id"), F.asc_nulls_last("month"),

@@ -43,7 +43,7 @@ def outstanding_by_insurance_type(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def extract_as_of_posting(spark: SparkSession, base_dir: str,
-                          cutoff: dt.datetime | str = "2024-01-01 00:00:00",
+                          cutoff: dt.datetime | str = "2024-01-01T00:00:00Z",
                           schema_name: str = DEFAULT_SCHEMA,
                           run_date: dt.date | str | None = None) -> DataFrame:
     patients, billing = _tables(spark, base_dir, "patients", "billing")

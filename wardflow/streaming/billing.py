@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from wardflow import schemas
 from wardflow.functions.exact import count_pct_1dp, ratio_pct_1dp
+from wardflow.functions.instants import utc_date
 from wardflow.sources.tables import read_table, table_path
 from wardflow.streaming.tables import (current_rows, run_to_completion, stream_home,
                                        stream_table, upsert_batch, write_base_version)
@@ -80,7 +81,7 @@ def streaming_daily_postings(spark: SparkSession, base_dir: str,
     before the day it was posted.
     """
     checkpoint, table = _homes(spark, "daily_postings", base_dir)
-    day = F.to_date(F.col("posted_at"))
+    day = utc_date("posted_at")
     late = F.datediff(day, F.col("bill_date")) > late_after_days
     postings = (stream_table(spark, base_dir, "billing", max_files_per_trigger)
                 .groupBy(day.alias("posting_day"))
