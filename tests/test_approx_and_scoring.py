@@ -86,3 +86,12 @@ def test_anomaly_flags(spark, sf_medium):
         F.col("amount_charged") == Decimal("99999.99")).count()
     assert counts["missing"] == billing.where("amount_charged is null").count()
     assert counts["zero"] == billing.where("amount_charged = 0").count()
+
+
+def test_denial_model_trained_on_a_sample_stays_calibrated(spark, sf_medium):
+    features = scoring.denial_features(read_table(spark, sf_medium, "billing"),
+                                       read_table(spark, sf_medium, "patients"))
+    model = scoring.train_denial_model(features, max_training_rows=8000)
+    quality = scoring.held_out_quality(model, features)
+    assert quality.auc >= 0.65
+    assert abs(quality.mean_probability - quality.observed_rate) <= 0.02

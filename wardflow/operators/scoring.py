@@ -26,6 +26,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions import draws
+
 HOLDOUT_MODULUS = 5
 DENIED = "denied"
 KNOWN_STATUSES = ("denied", "paid", "pending", "partial")
@@ -91,9 +93,21 @@ class DenialQuality:
     labeled: int
 
 
-def train_denial_model(features: DataFrame) -> PipelineModel:
-    """Fit on labeled bills that are not held out (deterministic: no sampling)."""
+def train_denial_model(features: DataFrame, max_training_rows: int = 5_000_000,
+                       seed: int = 42) -> PipelineModel:
+    """Fit on labeled bills that are not held out.
+
+    The optimiser passes over its input many times, so above
+    ``max_training_rows`` labeled bills it trains on a uniform sample of
+    about that size. The sample is a seeded draw per ``bill_id``: the same
+    data and seed give the same model on any cluster shape, and uniform
+    sampling keeps the denial rate, so probabilities stay calibrated.
+    """
     training = features.where(F.col("label").isNotNull() & ~is_holdout(F.col("bill_id")))
+    labeled = training.count()
+    if labeled > max_training_rows:
+        keep = max_training_rows / labeled
+        training = training.where(draws.uniform(seed, F.col("bill_id"), "train") < keep)
     return denial_pipeline().fit(training)
 
 
