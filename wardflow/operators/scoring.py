@@ -93,7 +93,7 @@ class DenialQuality:
     labeled: int
 
 
-def train_denial_model(features: DataFrame, max_training_rows: int = 5_000_000,
+def train_denial_model(features: DataFrame, max_training_rows: int = 20_000_000,
                        seed: int = 42) -> PipelineModel:
     """Fit on labeled bills that are not held out.
 
