@@ -33,24 +33,20 @@ from wardflow.sources.tables import table_path
 BATCH_COLUMN = "batch_id"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``<base>/<name>.parquet`` (a folder of parts or a single file)."""
+    """Stream ``<base>/<name>.parquet``, a single file or a folder of parts.
+
+    The path is given as a one-name glob (``<base>/{<name>.parquet}``), which
+    the file source resolves to the file itself or to every part inside the
+    folder, including parts added later.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(
-        posixpath.dirname(path))
+    return reader.parquet(posixpath.join(posixpath.dirname(path),
+                                         "{" + posixpath.basename(path) + "}"))
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
