@@ -262,3 +262,59 @@ FROM billing b
 WHERE patient_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = b.patient_id)
 """
+
+
+# -- receivables aging -------------------------------------------------------------
+
+AGING_BUCKETS = [(0, 30, "0-30"), (31, 60, "31-60"), (61, 90, "61-90"), (91, 180, "91-180"),
+                 (181, 365, "181-365"), (366, None, "over 365")]
+
+
+def receivables_aging(billing: DataFrame, as_of=None) -> DataFrame:
+    """Open balances by age of the bill as of a date.
+
+    A bill is open when its charge and both payments are present and the
+    charge exceeds what was paid; its age is the days from ``bill_date`` to
+    ``as_of`` (bills dated after ``as_of`` or undated are left out). The
+    default ``as_of`` is the latest service date in the table, so the report
+    is reproducible for a given data set. One row per age bucket with open
+    bills, distinct patients and the outstanding amount.
+    """
+    balance = F.col("amount_charged") - F.col("patient_paid") - F.col("insurance_paid")
+    if as_of is None:
+        as_of = billing.agg(F.max("bill_date")).collect()[0][0]
+    age = F.datediff(F.lit(str(as_of)).cast("date"), F.col("bill_date"))
+    bucket = None
+    for order, (low, high, label) in enumerate(AGING_BUCKETS):
+        within = age >= low if high is None else age.between(low, high)
+        entry = F.struct(F.lit(order).alias("order"), F.lit(label).alias("label"))
+        bucket = F.when(within, entry) if bucket is None else bucket.when(within, entry)
+    open_bills = (billing.where(balance.isNotNull() & (balance > 0) & (age >= 0))
+                  .select(bucket.alias("bucket"), "patient_id", balance.alias("balance")))
+    return (open_bills.groupBy("bucket")
+            .agg(F.count(F.lit(1)).alias("open_bills"),
+                 F.countDistinct("patient_id").alias("patients"),
+                 F.sum("balance").cast(MONEY_SUM).alias("outstanding"))
+            .select(F.col("bucket.label").alias("aging_bucket"),
+                    F.col("bucket.order").alias("bucket_order"),
+                    "open_bills", "patients", "outstanding")
+            .orderBy("bucket_order"))
+
+
+RECEIVABLES_AGING_SQL = """
+WITH open_bills AS (
+    SELECT patient_id, amount_charged - patient_paid - insurance_paid AS balance,
+           date_diff('day', bill_date, (SELECT MAX(bill_date) FROM billing)) AS age
+    FROM billing
+    WHERE amount_charged - patient_paid - insurance_paid > 0
+), bucketed AS (
+    SELECT *, CASE WHEN age <= 30 THEN 0 WHEN age <= 60 THEN 1 WHEN age <= 90 THEN 2
+                   WHEN age <= 180 THEN 3 WHEN age <= 365 THEN 4 ELSE 5 END AS bucket_order
+    FROM open_bills WHERE age >= 0
+)
+SELECT CASE bucket_order WHEN 0 THEN '0-30' WHEN 1 THEN '31-60' WHEN 2 THEN '61-90'
+            WHEN 3 THEN '91-180' WHEN 4 THEN '181-365' ELSE 'over 365' END AS aging_bucket,
+       bucket_order, COUNT(*) AS open_bills, COUNT(DISTINCT patient_id) AS patients,
+       CAST(SUM(balance) AS DECIMAL(28,2)) AS outstanding
+FROM bucketed GROUP BY bucket_order ORDER BY bucket_order
+"""

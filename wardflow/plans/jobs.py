@@ -244,3 +244,8 @@ def duplicate_patient_registrations(spark: SparkSession, base_dir: str) -> DataF
 
 def appointment_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return appt_ops.appointment_status_summary(read_table(spark, base_dir, "appointments"))
+
+
+def receivables_aging(spark: SparkSession, base_dir: str,
+                      as_of: dt.date | str | None = None) -> DataFrame:
+    return billing_ops.receivables_aging(read_table(spark, base_dir, "billing"), as_of)
