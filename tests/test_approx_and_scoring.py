@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from wardflow.operators import approx, scoring
@@ -60,7 +61,7 @@ def test_balance_median_and_missing_rates(spark, sf_medium):
 def test_denial_model_quality_and_reload(spark, sf_medium, tmp_path):
     features = scoring.denial_features(read_table(spark, sf_medium, "billing"),
                                        read_table(spark, sf_medium, "patients"))
-    model = scoring.train_denial_model(features)
+    model = scoring.train_denial_model(features, str(tmp_path / "model"))
     quality = scoring.held_out_quality(model, features)
     assert quality.auc >= 0.65
     assert abs(quality.mean_probability - quality.observed_rate) <= 0.02
@@ -68,10 +69,8 @@ def test_denial_model_quality_and_reload(spark, sf_medium, tmp_path):
     assert scores.count() == features.count()
     assert scores.where("denial_probability is null or denial_probability < 0 "
                         "or denial_probability > 1").count() == 0
-    path = str(tmp_path / "model")
-    model.write().overwrite().save(path)
     from pyspark.ml import PipelineModel
-    reloaded = scoring.score_denials(PipelineModel.load(path), features)
+    reloaded = scoring.score_denials(PipelineModel.load(str(tmp_path / "model")), features)
     joined = scores.alias("a").join(reloaded.alias("b"), "bill_id")
     assert joined.where(F.abs(F.col("a.denial_probability") - F.col("b.denial_probability"))
                         > 1e-12).count() == 0
@@ -88,10 +87,23 @@ def test_anomaly_flags(spark, sf_medium):
     assert counts["zero"] == billing.where("amount_charged = 0").count()
 
 
-def test_denial_model_trained_on_a_sample_stays_calibrated(spark, sf_medium):
+def test_denial_model_trained_on_a_sample_stays_calibrated(spark, sf_medium, tmp_path):
     features = scoring.denial_features(read_table(spark, sf_medium, "billing"),
                                        read_table(spark, sf_medium, "patients"))
-    model = scoring.train_denial_model(features, max_training_rows=8000)
+    model = scoring.train_denial_model(features, str(tmp_path / "model"), max_training_rows=8000)
     quality = scoring.held_out_quality(model, features)
     assert quality.auc >= 0.65
     assert abs(quality.mean_probability - quality.observed_rate) <= 0.02
+
+
+def test_denial_scoring_after_observations(spark, sf_small, tmp_path):
+    # A session that has collected an observation must still score bills.
+    counter = Observation()
+    billing = read_table(spark, sf_small, "billing")
+    billing.observe(counter, F.count(F.lit(1)).alias("n")).write.format("noop").mode(
+        "overwrite").save()
+    assert counter.get["n"] == billing.count()
+    features = scoring.denial_features(billing, read_table(spark, sf_small, "patients"))
+    model = scoring.train_denial_model(features, str(tmp_path / "model"))
+    assert scoring.held_out_quality(model, features).labeled > 0
+    assert scoring.score_denials(model, features).count() == billing.count()

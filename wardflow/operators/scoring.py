@@ -93,9 +93,14 @@ class DenialQuality:
     labeled: int
 
 
-def train_denial_model(features: DataFrame, max_training_rows: int = 20_000_000,
-                       seed: int = 42) -> PipelineModel:
-    """Fit on labeled bills that are not held out.
+def train_denial_model(features: DataFrame, model_path: str,
+                       max_training_rows: int = 20_000_000, seed: int = 42) -> PipelineModel:
+    """Fit on labeled bills that are not held out, save to ``model_path``
+    (replacing an earlier model) and return the saved model as loaded back.
+
+    Scoring uses the loaded model: a freshly fitted one still carries its
+    training summary, which holds the session and cannot be shipped to
+    executors once the session has collected observations.
 
     The optimiser passes over its input many times, so above
     ``max_training_rows`` labeled bills it trains on a uniform sample of
@@ -108,7 +113,8 @@ def train_denial_model(features: DataFrame, max_training_rows: int = 20_000_000,
     if labeled > max_training_rows:
         keep = max_training_rows / labeled
         training = training.where(draws.uniform(seed, F.col("bill_id"), "train") < keep)
-    return denial_pipeline().fit(training)
+    denial_pipeline().fit(training).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score_denials(model: PipelineModel, features: DataFrame) -> DataFrame:

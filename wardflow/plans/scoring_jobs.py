@@ -28,8 +28,7 @@ def denial_risk_scores(spark: SparkSession, base_dir: str, model_path: str | Non
     features = scoring.denial_features(read_table(spark, base_dir, "billing"),
                                        read_table(spark, base_dir, "patients"))
     if retrain:
-        model = scoring.train_denial_model(features)
-        model.write().overwrite().save(model_path)
+        model = scoring.train_denial_model(features, model_path)
         quality = scoring.held_out_quality(model, features)
         spark.createDataFrame(
             [(quality.auc, quality.mean_probability, quality.observed_rate, quality.labeled)],
