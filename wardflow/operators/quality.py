@@ -143,24 +143,24 @@ def extract_contract_check(extract: DataFrame, patients: DataFrame,
 # -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 NEGATIVE_COUNT_SQL = """
-SELECT CAST(count_if(amount_charged < 0) AS BIGINT) AS negative_charges FROM billing
+SELECT CAST(COUNT(*) FILTER (WHERE amount_charged < 0) AS BIGINT) AS negative_charges FROM billing
 """
 
 SENTINEL_COUNT_SQL = """
-SELECT CAST(count_if(amount_charged = 99999.99) AS BIGINT) AS sentinel_charges FROM billing
+SELECT CAST(COUNT(*) FILTER (WHERE amount_charged = 99999.99) AS BIGINT) AS sentinel_charges FROM billing
 """
 
 BILLING_DEFECT_PROFILE_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS total_bills,
-       CAST(count_if(amount_charged IS NULL) AS BIGINT) AS null_charges,
-       CAST(count_if(patient_paid IS NULL) AS BIGINT) AS null_patient_paid,
-       CAST(count_if(insurance_paid IS NULL) AS BIGINT) AS null_insurance_paid,
-       CAST(count_if(patient_id IS NULL) AS BIGINT) AS null_patient_id,
-       CAST(count_if(bill_date IS NULL) AS BIGINT) AS null_bill_date,
-       CAST(count_if(amount_charged < 0) AS BIGINT) AS negative_charges,
-       CAST(count_if(amount_charged = 0) AS BIGINT) AS zero_charges,
-       CAST(count_if(amount_charged = 99999.99) AS BIGINT) AS sentinel_charges,
-       CAST(count_if(amount_charged IS NOT NULL AND patient_paid IS NOT NULL
+       CAST(COUNT(*) FILTER (WHERE amount_charged IS NULL) AS BIGINT) AS null_charges,
+       CAST(COUNT(*) FILTER (WHERE patient_paid IS NULL) AS BIGINT) AS null_patient_paid,
+       CAST(COUNT(*) FILTER (WHERE insurance_paid IS NULL) AS BIGINT) AS null_insurance_paid,
+       CAST(COUNT(*) FILTER (WHERE patient_id IS NULL) AS BIGINT) AS null_patient_id,
+       CAST(COUNT(*) FILTER (WHERE bill_date IS NULL) AS BIGINT) AS null_bill_date,
+       CAST(COUNT(*) FILTER (WHERE amount_charged < 0) AS BIGINT) AS negative_charges,
+       CAST(COUNT(*) FILTER (WHERE amount_charged = 0) AS BIGINT) AS zero_charges,
+       CAST(COUNT(*) FILTER (WHERE amount_charged = 99999.99) AS BIGINT) AS sentinel_charges,
+       CAST(COUNT(*) FILTER (WHERE amount_charged IS NOT NULL AND patient_paid IS NOT NULL
                      AND insurance_paid IS NOT NULL
                      AND patient_paid + insurance_paid > amount_charged) AS BIGINT)
            AS overpaid_bills
@@ -172,8 +172,8 @@ def table_null_profile_sql(table: str, columns: list[str]) -> str:
     """Portable SQL computing :func:`table_null_profile` of one table."""
     parts = [f"""SELECT '{table}' AS table_name, '{c}' AS column_name,
        CAST(COUNT(*) AS BIGINT) AS row_count,
-       CAST(count_if("{c}" IS NULL) AS BIGINT) AS missing_count,
-       CAST(CAST((2000 * count_if("{c}" IS NULL) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(4,0))
+       CAST(COUNT(*) FILTER (WHERE "{c}" IS NULL) AS BIGINT) AS missing_count,
+       CAST(CAST((2000 * COUNT(*) FILTER (WHERE "{c}" IS NULL) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(4,0))
             * 0.1 AS DECIMAL(4,1)) AS missing_pct
 FROM {table}""" for c in columns]
     return "\nUNION ALL\n".join(parts)
@@ -187,8 +187,8 @@ SOURCE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 def _null_profile_sql() -> str:
     from wardflow.operators.extract import EXTRACT_SQL
     parts = [f"""SELECT {i + 1} AS column_position, '{c}' AS column_name,
-       CAST(count_if("{c}" IS NULL) AS BIGINT) AS missing_count,
-       CAST(CAST((2000 * count_if("{c}" IS NULL) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(4,0))
+       CAST(COUNT(*) FILTER (WHERE "{c}" IS NULL) AS BIGINT) AS missing_count,
+       CAST(CAST((2000 * COUNT(*) FILTER (WHERE "{c}" IS NULL) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(4,0))
             * 0.1 AS DECIMAL(4,1)) AS missing_pct
 FROM extract""" for i, c in enumerate(schemas.EXTRACT_COLUMNS)]
     return (f"WITH extract AS ({EXTRACT_SQL.format(billing='billing')})\n"

@@ -217,7 +217,7 @@ DAILY_POSTINGS_SQL = """
 SELECT CAST(timezone('UTC', posted_at) AS DATE) AS posting_day,
        COUNT(*) AS bills,
        CAST(SUM(amount_charged) AS DECIMAL(28,2)) AS charged,
-       CAST(count_if(date_diff('day', bill_date,
+       CAST(COUNT(*) FILTER (WHERE date_diff('day', bill_date,
                                CAST(timezone('UTC', posted_at) AS DATE)) > 30) AS BIGINT)
            AS late_bills
 FROM billing GROUP BY 1
