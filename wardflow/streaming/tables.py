@@ -32,6 +32,10 @@ from wardflow.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
 
+# Files per micro-batch when the caller sets no limit: a large backlog is
+# then worked off in several bounded batches instead of one huge one.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,9 +45,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     the file source resolves to the file itself or to every part inside the
     folder, including parts added later.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option(
+        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     path = table_path(base_dir, name)
     return reader.parquet(posixpath.join(posixpath.dirname(path),
                                          "{" + posixpath.basename(path) + "}"))
