@@ -47,12 +47,14 @@ def latest_versions(appointments: DataFrame) -> DataFrame:
     """One current row per ``appointment_id`` with ``rows`` (all rows, repeats
     included) and ``versions`` (distinct rows).
 
-    One shuffle: rows are hash-partitioned on ``appointment_id`` once, then
-    exact repeats are folded and the version chosen within that partitioning.
-    The output stays partitioned on ``appointment_id`` for later joins.
+    Two aggregation stages, each with map-side partial aggregation, so even
+    an appointment id holding a large share of all rows never reaches one
+    task whole: exact repeats are folded per task and then shuffled on the
+    whole row; each task then reduces an id to one partial choice and count
+    before the shuffle on ``appointment_id``. The output is partitioned on
+    ``appointment_id`` for later joins.
     """
-    distinct_rows = (appointments.repartition("appointment_id")
-                     .groupBy(*APPOINTMENT_COLUMNS)
+    distinct_rows = (appointments.groupBy(*APPOINTMENT_COLUMNS)
                      .agg(F.count(F.lit(1)).alias("copies")))
     chosen = F.min(F.struct(version_rank_key().alias("key"),
                             F.struct(*APPOINTMENT_COLUMNS[1:]).alias("row")))
