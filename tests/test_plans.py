@@ -40,3 +40,20 @@ def test_profile_is_one_scan(spark, sf_small):
     assert plan.count("FileScan parquet") == 1
     plan = _plan(quality.null_profile(billing))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_extract_shuffles_each_side_once_without_broadcast(spark, sf_small):
+    """The large-data plan: bills are aggregated after one exchange, patients
+    are shuffled once, the join reuses both partitionings, and only the
+    final sort adds a range exchange."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        patients, billing = (read_table(spark, sf_small, "patients"),
+                             read_table(spark, sf_small, "billing"))
+        plan = _plan(extract_ops.patient_billing_extract(patients, billing))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("SortMergeJoin") == 1
