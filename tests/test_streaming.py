@@ -79,3 +79,27 @@ def test_postings_and_null_profile(spark, sf_small):
     profile = billing_streams.streaming_billing_null_profile(spark, sf_small)
     expected = table_null_profile(billing, "billing").drop("table_name")
     assert _same(profile, expected)
+
+
+def test_compaction_keeps_the_table_and_bounds_reads(spark, sf_small):
+    from wardflow.sources.tables import table_path
+    from wardflow.streaming.tables import compact, current_rows, snapshot_batch, stream_home
+    folder = tempfile.mkdtemp(prefix="stream-")
+    read_table(spark, sf_small, "patients").write.parquet(os.path.join(folder, "patients.parquet"))
+    for part in (0, 1, 2):
+        _stage(spark, sf_small, "billing", folder, part)
+    billing_streams.streaming_extract_upsert(spark, folder, max_files_per_trigger=1)
+    table = stream_home(spark, "extract_upsert", table_path(folder, "billing")) + "/table"
+    from wardflow import schemas
+    before = current_rows(spark, table, ["patient_id"], schemas.EXTRACT)
+    expected_before = sorted(spark_rows(before), key=sort_key)
+    assert compact(spark, table, ["patient_id"], schemas.EXTRACT, max_batches=1)
+    assert snapshot_batch(spark, table) is not None
+    after = current_rows(spark, table, ["patient_id"], schemas.EXTRACT)
+    assert sorted(spark_rows(after), key=sort_key) == expected_before
+    _stage(spark, sf_small, "billing", folder, 3)
+    final = billing_streams.streaming_extract_upsert(spark, folder, max_files_per_trigger=1)
+    from wardflow.operators.extract import extract_rows
+    batch = extract_rows(read_table(spark, sf_small, "patients"),
+                         read_table(spark, sf_small, "billing"))
+    assert _same(final.drop("extracted_date"), batch.drop("extracted_date"))

@@ -14,6 +14,12 @@ version per key (:func:`current_rows`), an aggregate with no sort.
 Progress lives in the query's checkpoint folder under the shared folder,
 so a restarted job resumes from saved offsets and state without losing or
 double-counting a row.
+
+Compaction keeps reads bounded: when many batch partitions have piled up
+since the last snapshot, the current rows are written as a full snapshot
+into the newest batch's partition and a small marker table records that
+batch id; readers then scan only partitions from the marker on. Older
+partitions are left in place.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ import hashlib
 import posixpath
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,10 +79,33 @@ def upsert_batch(table: str) -> Callable[[DataFrame, int], None]:
 
 
 def write_base_version(rows: DataFrame, table: str) -> None:
-    """Seed an upsert log with version -1 rows (e.g. keys present before any event)."""
+    """Seed an upsert log with a base layer (batch -1): keys present before any event."""
     upsert_batch(table)(rows, -1)
 
 
+def _snapshot_marker(table: str) -> str:
+    return table.rstrip("/") + "-snapshot"
+
+
+def snapshot_batch(spark: SparkSession, table: str) -> int | None:
+    """The batch id holding the latest full snapshot, if the log was compacted."""
+    try:
+        return spark.read.parquet(_snapshot_marker(table)).agg(
+            F.max(BATCH_COLUMN)).collect()[0][0]
+    except AnalysisException:
+        return None
+
+
+def _batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids present in the log, from the file listing (no data is read)."""
+    ids = set()
+    for path in spark.read.parquet(table).inputFiles():
+        for part in path.split("/"):
+            if part.startswith(f"{BATCH_COLUMN}="):
+                ids.add(int(part.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def current_rows(spark: SparkSession, table: str, keys: Iterable[str],
                  schema: T.StructType) -> DataFrame:
     """The latest version of every key in an upsert log."""
@@ -83,12 +113,38 @@ def current_rows(spark: SparkSession, table: str, keys: Iterable[str],
     values = [f.name for f in schema.fields if f.name not in keys]
     log = spark.read.schema(T.StructType(schema.fields + [
         T.StructField(BATCH_COLUMN, T.LongType())])).parquet(table)
+    since = snapshot_batch(spark, table)
+    if since is not None:
+        # Negative ids are base layers (rows present before any event); they
+        # stay visible and lose to any later version of the same key.
+        log = log.where((F.col(BATCH_COLUMN) >= since) | (F.col(BATCH_COLUMN) < 0))
     latest = (log.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("row")))
     return latest.select(*keys, *[F.col(f"row.{v}").alias(v) for v in values]).select(
         *[f.name for f in schema.fields])
 
 
+def compact(spark: SparkSession, table: str, keys: Iterable[str], schema: T.StructType,
+            max_batches: int = 50) -> bool:
+    """Write a full snapshot when more than ``max_batches`` batches follow the last one.
+
+    Run only while no stream writes to the table. The snapshot overwrites the
+    newest batch's partition with the current row of every key (which that
+    batch's rows already are for its own keys), and only then is the marker
+    moved, so a reader sees a consistent table at every step.
+    """
+    since = snapshot_batch(spark, table)
+    pending = [b for b in _batch_ids(spark, table) if b >= 0 and (since is None or b > since)]
+    if len(pending) <= max_batches:
+        return False
+    newest = pending[-1]
+    snapshot = current_rows(spark, table, keys, schema).checkpoint(eager=True)
+    upsert_batch(table)(snapshot, newest)
+    spark.createDataFrame([(newest,)], f"{BATCH_COLUMN} long").write.mode("overwrite").parquet(
+        _snapshot_marker(table))
+    return True
+
+
 def run_to_completion(query_builder) -> None:
     """Start a query built with ``trigger(availableNow=True)`` and wait for it."""
     query = query_builder.start()
