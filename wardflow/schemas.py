@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(28, 2)
 RATE = T.DecimalType(28, 1)
-PCT = T.DecimalType(4, 1)
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:

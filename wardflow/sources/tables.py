@@ -28,10 +28,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base_dir, name) for name in names]
-
-
 def is_identifier(name: str | None) -> bool:
     """True for a plain ASCII SQL identifier: ``[A-Za-z_][A-Za-z0-9_]*``."""
     return name is not None and _IDENTIFIER.fullmatch(name) is not None
