@@ -215,7 +215,6 @@ def streaming_extract_upsert(spark: SparkSession, base_dir: str,
     return current_rows(spark, table, ["patient_id"], schemas.EXTRACT)
 
 
-
 # -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 DAILY_POSTINGS_SQL = """
