@@ -190,7 +190,8 @@ def running_patient_balance(billing: DataFrame, partitions: int | None = None) -
                     charged.isNotNull().cast("long").alias("has_charge"),
                     F.coalesce((charged * 100).cast("long"), F.lit(0).cast("long")).alias("charge"),
                     balance.isNotNull().cast("long").alias("has_balance"),
-                    F.coalesce((balance * 100).cast("long"), F.lit(0).cast("long")).alias("balance")))
+                    F.coalesce((balance * 100).cast("long"), F.lit(0).cast("long"))
+                    .alias("balance")))
     ordered = base.repartitionByRange(n_parts, *_ORDER).sortWithinPartitions(*_ORDER)
     local = (ordered.mapInPandas(_running_sums_per_partition(list(_SUMS), dict(_INPUTS)),
                                  _LOCAL_SCHEMA).checkpoint(eager=True))

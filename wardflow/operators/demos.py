@@ -59,7 +59,8 @@ def patient_totals(patients: DataFrame, billing: DataFrame) -> DataFrame:
     return joined.select(
         "patient_id", "first_name", "last_name", "insurance_type",
         F.coalesce(F.col("num_bills"), F.lit(0).cast("long")).alias("num_bills"),
-        F.coalesce(F.col("total_billed").cast(MONEY_SUM), F.lit(0).cast(MONEY_SUM)).alias("total_billed"),
+        F.coalesce(F.col("total_billed").cast(MONEY_SUM), F.lit(0).cast(MONEY_SUM))
+        .alias("total_billed"),
     )
 
 

@@ -147,7 +147,8 @@ SELECT CAST(COUNT(*) FILTER (WHERE amount_charged < 0) AS BIGINT) AS negative_ch
 """
 
 SENTINEL_COUNT_SQL = """
-SELECT CAST(COUNT(*) FILTER (WHERE amount_charged = 99999.99) AS BIGINT) AS sentinel_charges FROM billing
+SELECT CAST(COUNT(*) FILTER (WHERE amount_charged = 99999.99) AS BIGINT) AS sentinel_charges
+FROM billing
 """
 
 BILLING_DEFECT_PROFILE_SQL = """
@@ -173,7 +174,8 @@ def table_null_profile_sql(table: str, columns: list[str]) -> str:
     parts = [f"""SELECT '{table}' AS table_name, '{c}' AS column_name,
        CAST(COUNT(*) AS BIGINT) AS row_count,
        CAST(COUNT(*) FILTER (WHERE "{c}" IS NULL) AS BIGINT) AS missing_count,
-       CAST(CAST((2000 * COUNT(*) FILTER (WHERE "{c}" IS NULL) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(4,0))
+       CAST(CAST((2000 * COUNT(*) FILTER (WHERE "{c}" IS NULL) + COUNT(*))
+                 // (2 * COUNT(*)) AS DECIMAL(4,0))
             * 0.1 AS DECIMAL(4,1)) AS missing_pct
 FROM {table}""" for c in columns]
     return "\nUNION ALL\n".join(parts)
@@ -188,7 +190,8 @@ def _null_profile_sql() -> str:
     from wardflow.operators.extract import EXTRACT_SQL
     parts = [f"""SELECT {i + 1} AS column_position, '{c}' AS column_name,
        CAST(COUNT(*) FILTER (WHERE "{c}" IS NULL) AS BIGINT) AS missing_count,
-       CAST(CAST((2000 * COUNT(*) FILTER (WHERE "{c}" IS NULL) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(4,0))
+       CAST(CAST((2000 * COUNT(*) FILTER (WHERE "{c}" IS NULL) + COUNT(*))
+                 // (2 * COUNT(*)) AS DECIMAL(4,0))
             * 0.1 AS DECIMAL(4,1)) AS missing_pct
 FROM extract""" for i, c in enumerate(schemas.EXTRACT_COLUMNS)]
     return (f"WITH extract AS ({EXTRACT_SQL.format(billing='billing')})\n"
