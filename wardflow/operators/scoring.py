@@ -31,10 +31,10 @@ from wardflow.functions import draws
 HOLDOUT_MODULUS = 5
 DENIED = "denied"
 KNOWN_STATUSES = ("denied", "paid", "pending", "partial")
-HOUSE_ACCOUNT = 9000000001
 PLACEHOLDER_CHARGE = Decimal("99999.99")
 
-CATEGORICAL = ["service", "method", "payer", "house", "has_visit", "amount_band", "charge_kind"]
+CATEGORICAL = ["service", "method", "payer", "volume_band", "has_visit", "amount_band",
+               "charge_kind"]
 NUMERIC = ["log_amount"]
 
 
@@ -51,23 +51,27 @@ def denial_label(status: Column) -> Column:
 def denial_features(billing: DataFrame, patients: DataFrame) -> DataFrame:
     """Bills with their model inputs; payments and the status are never inputs.
 
-    The patient join is a left join keyed on ``patient_id``; a house account
-    holding many bills is the splittable (left) side, so adaptive execution
-    can divide its partition.
+    Besides the bill's own fields, a bill carries its patient's payer and the
+    order of magnitude of the patient's bill count (accounts such as a house
+    account that collect many bills behave differently). Both joins are left
+    joins keyed on ``patient_id`` with billing as the splittable (left) side,
+    so adaptive execution can divide a hot account's partition; the counts
+    come from a partially aggregated ``groupBy``.
     """
     payer = patients.select("patient_id", _norm("insurance_type").alias("payer"))
+    volume = (billing.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
+              .agg(F.floor(F.log10(F.count(F.lit(1)))).cast("string").alias("volume_band")))
     charged = F.col("amount_charged")
     bills = billing.select(
         "bill_id", "patient_id", "payment_status",
         _norm("description").alias("service"),
         _norm("payment_method").alias("method"),
-        (F.col("patient_id") == F.lit(HOUSE_ACCOUNT)).cast("string").alias("house"),
         F.col("appointment_id").isNotNull().cast("string").alias("has_visit"),
         F.when(charged.isNull(), "missing").when(charged < 0, "negative")
         .when(charged == 0, "zero").otherwise("positive").alias("charge_kind"),
         F.floor(F.log10(F.abs(charged) + 1) * 2).cast("string").alias("amount_band"),
         F.coalesce(F.log1p(F.abs(charged.cast("double"))), F.lit(0.0)).alias("log_amount"))
-    with_payer = bills.join(payer, "patient_id", "left")
+    with_payer = bills.join(payer, "patient_id", "left").join(volume, "patient_id", "left")
     return with_payer.withColumn("label", denial_label(F.col("payment_status")))
 
 
