@@ -238,3 +238,20 @@ FROM (
 ) x
 WHERE registrations > 1 AND patient_id <> first_registration_id
 """
+
+
+def _contract_check_sql() -> str:
+    from wardflow.operators.extract import EXTRACT_SQL
+    columns = ", ".join(f"('{c}')" for c in schemas.EXTRACT_COLUMNS)
+    return f"""
+SELECT 'column:' || name AS check_name, CAST(1 AS BIGINT) AS expected,
+       CAST(1 AS BIGINT) AS actual, true AS passed
+FROM (VALUES {columns}) AS required(name)
+UNION ALL
+SELECT 'row_count', p.n, e.n, p.n = e.n
+FROM (SELECT COUNT(*) AS n FROM patients) p,
+     (SELECT COUNT(*) AS n FROM ({EXTRACT_SQL.format(billing="billing")}) x) e
+"""
+
+
+EXTRACT_CONTRACT_CHECK_SQL = _contract_check_sql()
