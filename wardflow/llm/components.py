@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import staged
 
+#: Edges per task; the graph is often far smaller than the table it comes from.
+EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges`` (``a, b``); the root is the smallest node reachable.
@@ -19,17 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = staged(edges.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
+    tasks = math.ceil((links.count() + 1) / EDGES_PER_TASK)
     state = None
     while True:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         lowest = both.groupBy("node").agg(F.least("node", F.min("root")).alias("low"))
         large = both.where("root > node").join(lowest, "node").select(
             F.col("root").alias("node"), F.col("low").alias("root")).distinct()
-        large = staged(large, "large-star")
+        large = staged(large.coalesce(tasks), "large-star")
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(lowest, "node").where("root != low").select(
             F.col("root").alias("node"), F.col("low").alias("root"))
-        links = staged(small.unionByName(lowest.withColumnRenamed("low", "root")).distinct(), "links")
+        links = staged(small.unionByName(lowest.withColumnRenamed("low", "root")).distinct()
+                       .coalesce(tasks), "links")
         before, state = state, links.agg(
             F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:

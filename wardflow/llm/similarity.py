@@ -11,7 +11,8 @@ shingles reaches a threshold. The work has three parts:
    Two trees are walked together. A pair of nodes is left when the largest
    overlap it could hold is too small for its sizes, or when all its members
    are connected already; leaves are compared exactly.
-3. *Groups.* Links between sets are followed to connected components.
+3. *Groups.* Links between sets are followed to connected components; only
+   blocks spread over several tasks need more than one task's view for that.
 
 Equal sets are one set until the end, so exact copies cost nothing. In a block
 too large for one task, every set is first compared with one pivot; what is
@@ -183,8 +184,8 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def linked_sets(sets: list[np.ndarray], left: list[int], right: list[int], joined: list[int],
-                percent: int) -> list[tuple[int, int]]:
-    """Links that connect whatever of ``left`` and ``right`` is similar, none twice over.
+                percent: int) -> list[int]:
+    """For each set, one that stands for all it is connected with by links of ``left`` and ``right``.
 
     ``joined`` are sets known to be connected with each other.
     """
@@ -201,7 +202,7 @@ def linked_sets(sets: list[np.ndarray], left: list[int], right: list[int], joine
     # near copies have nearly the same smallest hash, which puts them side by side
     side = [SignatureTree(sets, sorted(part, key=lambda x: (int(sets[x][0]), len(sets[x]))))
             for part in (left, right)]
-    links, open_pairs = [], [tuple(side)]
+    open_pairs = [tuple(side)]
     while open_pairs:
         one, two = open_pairs.pop()
         if not one.may_link(two, percent / 100):
@@ -210,7 +211,6 @@ def linked_sets(sets: list[np.ndarray], left: list[int], right: list[int], joine
             x, y = one.members[0], two.members[0]
             if root(x) != root(y) and similar(sets[x], sets[y], percent):
                 parent[root(x)] = root(y)
-                links.append((x, y))
             continue
         if len(one.members) + len(two.members) <= 64:
             first = root(one.members[0])
@@ -220,7 +220,7 @@ def linked_sets(sets: list[np.ndarray], left: list[int], right: list[int], joine
             open_pairs += [(child, two) for child in one.children]
         else:
             open_pairs += [(one, child) for child in two.children]
-    return links
+    return [root(x) for x in range(len(sets))]
 
 
 def _sets_of(docs: DataFrame, width: int, hasher: MinHasher) -> DataFrame:
@@ -279,10 +279,12 @@ def _cells(members: DataFrame, far: DataFrame) -> DataFrame:
 
 
 def _cell_links(cells: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` found by walking the trees of each cell."""
+    """Walk the trees of each cell; ``a, b``: every connected set and the one that stands for it."""
     keys = ["block", "i", "j"]
 
     def search(rows: pd.DataFrame) -> list[tuple[int, int]]:
+        if len(rows) < 2:
+            return []
         names, sets = rows["set"].tolist(), _tokens(rows["tokens"])
         left = np.flatnonzero(rows["left"]).tolist()
         whole = len(left) == len(rows)
@@ -290,7 +292,8 @@ def _cell_links(cells: DataFrame, percent: int) -> DataFrame:
         if not left or not right:
             return []
         joined = [x for x in right if rows["near"].iat[x]]
-        return [(names[x], names[y]) for x, y in linked_sets(sets, left, right, joined, percent)]
+        return [(names[x], names[y]) for x, y in enumerate(linked_sets(sets, left, right, joined, percent))
+                if names[x] != names[y]]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -336,17 +339,16 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     small = members.where(F.col("members") <= CELL).select(
         "block", "set", "tokens", F.lit(False).alias("near"), F.lit(True).alias("left"),
         F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j"))
-    links = _cell_links(small, percent)
+    groups = _cell_links(small, percent).select(F.col("a").alias("set"), F.col("b").alias("root"))
     large = members.where(F.col("members") > CELL)
     if not large.isEmpty():
         compared = staged(_near_pivot(large, percent), "near-pivot")
         far = compared.where("NOT near").groupBy("block").agg(F.count("*").alias("far"))
-        links = links.unionByName(_cell_links(_cells(compared, far), percent)).unionByName(
+        links = _cell_links(_cells(compared, far), percent).unionByName(
             compared.where("near AND set != block").select(F.col("set").alias("a"), F.col("block").alias("b")))
-    groups = connected_components(links)
+        groups = groups.unionByName(connected_components(links).withColumnRenamed("node", "set"))
 
-    joined = hashed.select("doc_id", "shingles", "set").join(
-        groups.select(F.col("node").alias("set"), "root"), "set", "left").select(
+    joined = hashed.select("doc_id", "shingles", "set").join(staged(groups, "groups"), "set", "left").select(
             "doc_id", "shingles", F.coalesce("root", "set").alias("root"))
     linked = joined.where("shingles > 0")
     first = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
