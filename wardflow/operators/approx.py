@@ -13,11 +13,10 @@ only small summaries are shuffled:
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 QUANTILE_ACCURACY = 10_000
 
@@ -55,69 +54,34 @@ def approx_balance_median_by_insurance(extract: DataFrame) -> DataFrame:
                  .cast("decimal(28,2)").alias("median_balance")))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of ``patient_id`` with ``capacity`` counters.
-
-    Exact local counts are reduced by the (capacity+1)-th largest count; the
-    survivors undercount by at most ``partition rows / (capacity + 1)``. The
-    partition's row count is emitted too (with a NULL id).
-    """
-    def summarise(batches):
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            ids = pdf["patient_id"]
-            rows += len(ids)
-            local = ids.dropna().astype("int64").value_counts()
-            counts = local if counts is None else counts.add(local, fill_value=0)
-        out = [pd.DataFrame({"patient_id": pd.Series([None], dtype="Int64"),
-                             "count": np.array([rows], dtype="int64")})]
-        if counts is not None and len(counts):
-            counts = counts.astype("int64")
-            if len(counts) > capacity:
-                threshold = int(np.sort(counts.to_numpy())[::-1][capacity])
-                counts = counts[counts > threshold] - threshold
-            out.append(pd.DataFrame({"patient_id": counts.index.astype("int64"),
-                                     "count": counts.to_numpy(dtype="int64")}))
-        yield pd.concat(out, ignore_index=True)
-    return summarise
-
-
 def approx_frequent_billed_patients(billing: DataFrame, share: float = 0.01,
                                     error: float = 0.0005) -> DataFrame:
     """Patients holding more than ``share`` of all bills, found without exact counts.
 
-    Merged Misra-Gries summaries undercount any patient by at most
-    ``error * n``. Reporting estimates of at least ``(share - error) * n``
-    therefore keeps every patient above ``share * n``, reports none below
-    ``(share - error) * n``, and each estimate is within ``error * n``.
-    Summaries hold at most ``1 / error`` counters per partition; they are
-    checkpointed once, then read twice (for the row total and the merge).
+    Spark's frequent-items sketch tracks enough ids to be off by at most
+    ``error * n`` for any patient. Reporting estimates of at least
+    ``(share - error) * n`` therefore keeps every patient above ``share * n``
+    and reports none below ``(share - 2 * error) * n``. Only sketches leave
+    the tasks.
     """
-    capacity = int(np.ceil(1.0 / error))
-    schema = T.StructType([T.StructField("patient_id", T.LongType()),
-                           T.StructField("count", T.LongType())])
-    summaries = (billing.select("patient_id")
-                 .mapInPandas(_misra_gries(capacity), schema)
-                 .checkpoint(eager=True))
-    total = summaries.where(F.col("patient_id").isNull()).agg(F.sum("count")).collect()[0][0]
-    cutoff = (share - error) * float(total or 0)
-    return (summaries.where(F.col("patient_id").isNotNull())
-            .groupBy("patient_id").agg(F.sum("count").alias("bills"))
-            .where(F.col("bills") >= F.lit(cutoff))
-            .select("patient_id", F.col("bills").cast("long").alias("bills")))
+    tracked, most = math.ceil(5 / error), math.ceil(1 / (share - error))
+    found = billing.agg(F.count(F.lit(1)).alias("rows"), F.expr(
+        f"approx_top_k(patient_id, {most}, {tracked}) FILTER (WHERE patient_id IS NOT NULL)").alias("top"))
+    return (found.select("rows", F.inline("top"))
+            .where(F.col("count") >= F.col("rows") * (share - error))
+            .select(F.col("item").alias("patient_id"), F.col("count").cast("long").alias("bills")))
 
 
 def approx_missing_rates(billing: DataFrame, sample_rows: int = 200_000,
                          seed: int | None = None) -> DataFrame:
     """Estimated missing percentage per billing column from a random sample.
 
-    The sample fraction targets ``sample_rows`` rows (standard error under
-    0.12 points at any rate); small tables are read in full.
+    Of ``n`` rows the share ``m / (m + n)`` is sampled, with ``m`` the
+    ``sample_rows``. The standard error of a rate ``p`` is then
+    ``sqrt(p (1 - p) / m)`` at every size of the table, under 0.12 points.
     """
     total = billing.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = billing if fraction >= 1.0 else billing.sample(fraction=fraction, seed=seed)
+    sample = billing.sample(fraction=sample_rows / (sample_rows + total), seed=seed)
     names = billing.columns
     counts = sample.agg(F.count(F.lit(1)).alias("rows"),
                         *[F.count_if(F.col(c).isNull()).alias(f"m{i}")

@@ -83,16 +83,21 @@ _LOCAL_SCHEMA = T.StructType([
     T.StructField("part", T.IntegerType()),
     T.StructField("seq", T.LongType()),
     T.StructField("n_charged", T.LongType()),
-    T.StructField("charged_cents", T.LongType()),
+    T.StructField("charged_high", T.LongType()),
+    T.StructField("charged_low", T.LongType()),
     T.StructField("n_balance", T.LongType()),
-    T.StructField("balance_cents", T.LongType()),
+    T.StructField("balance_high", T.LongType()),
+    T.StructField("balance_low", T.LongType()),
     T.StructField("is_head", T.BooleanType()),
     T.StructField("is_tail", T.BooleanType()),
 ])
 
-_SUMS = ["seq", "n_charged", "charged_cents", "n_balance", "balance_cents"]
-_INPUTS = {"seq": "one", "n_charged": "has_charge", "charged_cents": "charge",
-           "n_balance": "has_balance", "balance_cents": "balance"}
+# Cents are summed in two parts, billions and the rest, so that no sum can overflow.
+_BILLION = 1_000_000_000
+_INPUTS = {"seq": "one", "n_charged": "has_charge", "charged_high": "charge_high",
+           "charged_low": "charge_low", "n_balance": "has_balance",
+           "balance_high": "balance_high", "balance_low": "balance_low"}
+_SUMS = list(_INPUTS)
 
 
 def _running_sums_per_partition(sums: list[str], inputs: dict[str, str]):
@@ -153,9 +158,17 @@ def _running_sums_per_partition(sums: list[str], inputs: dict[str, str]):
     return run
 
 
-def _cents_to_money(cents: str, count: str) -> F.Column:
-    return F.when(F.col(count) > 0,
-                  (F.col(cents).cast("decimal(38,0)") / 100).cast(MONEY_SUM))
+def _cents(amount: F.Column, name: str) -> list[F.Column]:
+    """The two parts of an amount in cents; 0 when it is missing."""
+    cents = F.coalesce((amount * 100).cast("long"), F.lit(0).cast("long"))
+    return [F.floor(cents / F.lit(_BILLION).cast("decimal(10,0)")).cast("long").alias(f"{name}_high"),
+            F.pmod(cents, F.lit(_BILLION)).cast("long").alias(f"{name}_low")]
+
+
+def _cents_to_money(name: str, count: str) -> F.Column:
+    high, low = (F.col(f"{name}_{part}").cast("decimal(19,0)") for part in ("high", "low"))
+    cents = high * F.lit(_BILLION).cast("decimal(10,0)") + low
+    return F.when(F.col(count) > 0, (cents * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY_SUM))
 
 
 def running_patient_balance(billing: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -176,8 +189,7 @@ def running_patient_balance(billing: DataFrame, partitions: int | None = None) -
        ``2 * partitions`` rows, small enough to broadcast);
     5. broadcast-join that carry onto the first run of each partition.
 
-    Sums are kept in cents as 64-bit integers, exact while a patient's
-    running total stays below 9.2e16 in currency units.
+    Sums are exact for every total that the result's type can hold.
     """
     spark = billing.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -188,10 +200,9 @@ def running_patient_balance(billing: DataFrame, partitions: int | None = None) -
                     F.col("bill_date").isNull().cast("int").alias("date_missing"),
                     F.lit(1).cast("long").alias("one"),
                     charged.isNotNull().cast("long").alias("has_charge"),
-                    F.coalesce((charged * 100).cast("long"), F.lit(0).cast("long")).alias("charge"),
+                    *_cents(charged, "charge"),
                     balance.isNotNull().cast("long").alias("has_balance"),
-                    F.coalesce((balance * 100).cast("long"), F.lit(0).cast("long"))
-                    .alias("balance")))
+                    *_cents(balance, "balance")))
     ordered = base.repartitionByRange(n_parts, *_ORDER).sortWithinPartitions(*_ORDER)
     local = (ordered.mapInPandas(_running_sums_per_partition(list(_SUMS), dict(_INPUTS)),
                                  _LOCAL_SCHEMA).checkpoint(eager=True))
@@ -213,8 +224,8 @@ def running_patient_balance(billing: DataFrame, partitions: int | None = None) -
     return totals.select(
         "patient_id", "bill_id", "bill_date",
         F.col("seq").cast("int").alias("bill_seq"),
-        _cents_to_money("charged_cents", "n_charged").alias("running_billed"),
-        _cents_to_money("balance_cents", "n_balance").alias("running_balance"),
+        _cents_to_money("charged", "n_charged").alias("running_billed"),
+        _cents_to_money("balance", "n_balance").alias("running_balance"),
     )
 
 
@@ -284,7 +295,7 @@ def receivables_aging(billing: DataFrame, as_of=None) -> DataFrame:
     balance = F.col("amount_charged") - F.col("patient_paid") - F.col("insurance_paid")
     if as_of is None:
         as_of = billing.agg(F.max("bill_date")).collect()[0][0]
-    age = F.datediff(F.lit(str(as_of)).cast("date"), F.col("bill_date"))
+    age = F.datediff(F.lit(None if as_of is None else str(as_of)).cast("date"), F.col("bill_date"))
     bucket = None
     for order, (low, high, label) in enumerate(AGING_BUCKETS):
         within = age >= low if high is None else age.between(low, high)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (runtime
 # re-planning, partition coalescing and skewed-join splitting) and the UI off.
@@ -53,6 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now, into the shared folder, keeping its order.
+
+    Whatever uses the result afterwards reads it back instead of repeating
+    the scans, joins and sorts, and errors in the data surface here.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "exports", "x")``."""
     return posixpath.join(shared_dir(spark), "wardflow", *parts)

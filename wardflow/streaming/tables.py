@@ -99,7 +99,7 @@ def snapshot_batch(spark: SparkSession, table: str) -> int | None:
 def _batch_ids(spark: SparkSession, table: str) -> list[int]:
     """Batch ids present in the log, from the file listing (no data is read)."""
     ids = set()
-    for path in spark.read.parquet(table).inputFiles():
+    for path in spark.read.schema(f"{BATCH_COLUMN} long").parquet(table).inputFiles():
         for part in path.split("/"):
             if part.startswith(f"{BATCH_COLUMN}="):
                 ids.add(int(part.split("=", 1)[1]))
