@@ -46,3 +46,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: A table of keys up to this many rows is sent to all tasks, a larger one is joined by shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
+def joined_by_key(docs: DataFrame, keys: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join whole documents with a staged table of keys, without moving the texts if the table is small."""
+    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, how)

@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import read_table, staged
+from wardflow.llm.common import joined_by_key, read_table, staged
 from wardflow.session import work_path
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -80,10 +80,11 @@ def copy_groups(docs: DataFrame, digest=sha256) -> DataFrame:
     repeated = staged(entries.where("group_size > 1"), "repeated")
     grouped = thin.join(entries, "digest").select("doc_id", "digest", "keep_id", "group_size")
 
-    proposed = staged(docs.select("doc_id", _content().alias("content"), digest(_content()).alias("digest"))
-                      .join(repeated, "digest"), "proposed")
+    texts = docs.select("doc_id", _content().alias("content"), digest(_content()).alias("digest"))
+    proposed = staged(joined_by_key(texts, repeated, "digest"), "proposed")
     kept = proposed.where("doc_id = keep_id").groupBy("digest").agg(F.min("content").alias("kept"))
-    differ = staged(proposed.join(kept, "digest").where("content != kept").select("digest").distinct(), "differ")
+    # no grouping here, so that the join can split a text with very many copies
+    differ = staged(proposed.join(kept, "digest").where("content != kept").select("digest"), "differ").distinct()
     if differ.isEmpty():
         return grouped
     clashing = proposed.join(differ, "digest", "left_semi")
@@ -98,7 +99,7 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     keep = staged(copy_groups(docs).where("doc_id = keep_id").groupBy(
         F.col("doc_id").alias("_key"), F.col("digest").alias("_digest")).count(), "keep")
     same = (F.col("doc_id") == F.col("_key")) & (sha256(_content()) == F.col("_digest"))
-    kept = docs.join(keep, same, "left_semi")
+    kept = joined_by_key(docs, keep, same, "left_semi")
     repeated = keep.where("count > 1")
     if repeated.isEmpty():
         return kept

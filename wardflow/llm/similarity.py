@@ -35,7 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import read_table, staged
+from wardflow.llm.common import joined_by_key, read_table, staged
 from wardflow.llm.components import connected_components
 
 #: Chance that a pair just at the threshold never meets.
@@ -46,8 +46,6 @@ CELL = 1000
 BITMAP = 4096
 #: Bytes of text hashed at once, which bounds memory.
 CHUNK = 2_000_000
-#: A table of keys up to this many rows is sent to all tasks, a larger one is joined by shuffle.
-BROADCAST_ROWS = 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -240,11 +238,6 @@ def _sets_of(docs: DataFrame, width: int, hasher: MinHasher) -> DataFrame:
         hashed, "doc_id long, shingles long, set long, rows array<long>")
 
 
-def _keyed(docs: DataFrame, keys: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join whole documents with a staged table of keys, without moving the texts if the table is small."""
-    return docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, how)
-
-
 def _tokens(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in column]
 
@@ -332,7 +325,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             tokens = [t.tobytes() for t in shingle_sets(batch["text"].tolist(), width)]
             yield batch[["block", "set", "members"]].assign(tokens=tokens)
 
-    members = staged(_keyed(docs.select("doc_id", "text"), keys, "doc_id").select(
+    members = staged(joined_by_key(docs.select("doc_id", "text"), keys, "doc_id").select(
         "block", "set", "members", "text").mapInPandas(
             tokenised, "block long, set long, members long, tokens binary"), "tokens")
 
@@ -362,7 +355,7 @@ def without_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """``docs`` with one document of each group, the one with the smallest key; columns unchanged."""
     dropped = staged(similarity_groups(docs, width, percent).where("doc_id != component_id")
                      .select("doc_id").distinct(), "dropped")
-    return _keyed(docs, dropped, "doc_id", "left_anti").select(docs.columns)
+    return joined_by_key(docs, dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
