@@ -45,12 +45,15 @@ CONTEXT = 24
 ACCEPT = 0.9
 
 _SPAN = "struct<start:bigint,stop:bigint,found:string>"
-_NONE = F.array().cast(f"array<{_SPAN}>")
+
+
+def _none() -> Column:
+    return F.array().cast(f"array<{_SPAN}>")
 
 
 def _positions(first: Column, second: Column, wanted: str, keep) -> Column:
     """Spans of the ``wanted`` pieces of a text cut into first, second, first, ... pieces."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), _NONE.alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), _none().alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         one, two = F.coalesce(piece["a"], F.lit("")), F.coalesce(piece["b"], F.lit(""))
@@ -91,7 +94,7 @@ def has_check_digit(digits: Column) -> Column:
 def base_spans(text: Column) -> dict[str, Column]:
     """Spans of the four kinds that patterns define, by kind in the order of reports."""
     def only(condition: Column, spans: Column) -> Column:
-        return F.when(condition, spans).otherwise(_NONE)
+        return F.when(condition, spans).otherwise(_none())
 
     def is_card(found: Column) -> Column:
         return F.when(F.length(found) < 13, False).otherwise(
