@@ -107,3 +107,17 @@ def test_denial_scoring_after_observations(spark, sf_small, tmp_path):
     model = scoring.train_denial_model(features, str(tmp_path / "model"))
     assert scoring.held_out_quality(model, features).labeled > 0
     assert scoring.score_denials(model, features).count() == billing.count()
+
+
+def test_every_service_line_shapes_its_profile(spark):
+    bills = spark.createDataFrame([("usual", 100.0)] * 300 + [("rare", 10_000.0)] * 3,
+                                  "description string, amount_charged double")
+    profiles = {r.service: r.p50 for r in scoring.charge_profiles(bills).collect()}
+    assert profiles[None] == 100.0 and abs(profiles["usual"] - 100) < 1e-6
+    assert 100 < profiles["rare"] < 10_000
+
+
+def test_quantiles_of_no_charges_and_of_large_ones(spark):
+    bills = spark.createDataFrame([(Decimal("9007199254740993.01"),), (None,)], "amount_charged decimal(18,2)")
+    assert {r.charge for r in approx.approx_charge_quantiles(bills).collect()} == {Decimal("9007199254740993.01")}
+    assert approx.approx_charge_quantiles(bills.where("amount_charged IS NULL")).isEmpty()

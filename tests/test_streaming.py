@@ -93,7 +93,7 @@ def test_compaction_keeps_the_table_and_bounds_reads(spark, sf_small):
     from wardflow import schemas
     before = current_rows(spark, table, ["patient_id"], schemas.EXTRACT)
     expected_before = sorted(spark_rows(before), key=sort_key)
-    assert compact(spark, table, ["patient_id"], schemas.EXTRACT, max_batches=1)
+    assert compact(spark, table, ["patient_id"], schemas.EXTRACT)
     assert snapshot_batch(spark, table) is not None
     after = current_rows(spark, table, ["patient_id"], schemas.EXTRACT)
     assert sorted(spark_rows(after), key=sort_key) == expected_before

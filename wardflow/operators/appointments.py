@@ -9,7 +9,7 @@ versions (a rescheduled visit gets a second row with a later
   ``department_id``, ``reason`` ascending with NULL last.
 
 The choice is a ``min`` over a struct whose fields encode that order, an
-ordinary aggregate that needs no sort of an appointment's rows.
+ordinary aggregate with map-side partial results.
 """
 
 from __future__ import annotations
@@ -114,19 +114,18 @@ def appointment_billing_extract(billing: DataFrame, patients: DataFrame,
                                 appointments: DataFrame) -> DataFrame:
     """One row per bill with its patient's names and its visit's chosen version.
 
-    Billing is the preserved (left) side of both left joins, which is the
-    side adaptive execution may split when a key is skewed: the house
-    account's bills and the many bills without an appointment (all NULL
-    keys hash to one partition) are divided across tasks, while billing is
-    scanned once. Both right sides have one row per key.
+    Bills without an appointment need no visit, so only the others are joined
+    to the visits; otherwise all NULL keys would meet in one task. Billing is
+    the preserved (left) side of the join to patients, which is the side
+    adaptive execution may split when one account holds very many bills.
     """
     people = patients.select("patient_id", "first_name", "last_name", "insurance_type")
     visits = latest_versions(appointments).select(
         "appointment_id", "scheduled_at", F.col("status").alias("appointment_status"),
         "doctor_id")
-    with_people = billing.join(people, "patient_id", "left")
-    with_visits = with_people.join(visits, "appointment_id", "left")
-    return with_visits.select(
+    visited = billing.where("appointment_id IS NOT NULL").join(visits, "appointment_id", "left")
+    with_visits = visited.unionByName(billing.where("appointment_id IS NULL"), allowMissingColumns=True)
+    return with_visits.join(people, "patient_id", "left").select(
         "bill_id", "patient_id", "first_name", "last_name", "insurance_type",
         "appointment_id", "scheduled_at", "appointment_status", "doctor_id",
         "amount_charged", "patient_paid", "insurance_paid", "bill_date", "payment_status")

@@ -4,10 +4,11 @@ Each uses a mergeable sketch or a sample, so work per task is bounded and
 only small summaries are shuffled:
 
 * distinct billed patients: HyperLogLog++ (``approx_count_distinct``);
-* charge quantiles and medians: Spark's quantile summaries
-  (``percentile_approx``), whose rank error is ``n / accuracy``;
-* heavy billed accounts: Misra-Gries summaries built per partition and
-  merged, so no exact per-patient count is ever materialised;
+* charge quantiles: KLL sketches, merged in two stages;
+* medians per group: Spark's quantile summaries (``percentile_approx``),
+  whose rank error is ``n / accuracy``;
+* heavy billed accounts: Spark's frequent-items sketch, so no exact
+  per-patient count is ever materialised;
 * missing rates: a Bernoulli sample sized for the allowed error.
 """
 
@@ -19,6 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10_000
+#: Size of a KLL sketch; its rank error is about 0.2%.
+SKETCH_SIZE = 2000
+#: Groups in which the tasks' sketches are merged before the last merge.
+SKETCH_GROUPS = 256
 
 
 def approx_distinct_billed_patients(billing: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -31,18 +36,24 @@ def approx_distinct_billed_patients(billing: DataFrame, rsd: float = 0.01) -> Da
 
 def approx_charge_quantiles(billing: DataFrame,
                             probabilities: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
-    """Approximate charge quantiles over non-NULL charges (rank error ≤ n / 10,000)."""
-    present = billing.where(F.col("amount_charged").isNotNull())
-    summary = present.agg(
-        F.percentile_approx("amount_charged", list(probabilities), QUANTILE_ACCURACY)
-        .alias("charges"),
-        F.count(F.lit(1)).alias("n_values"))
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    return (summary.select(F.inline(F.arrays_zip(probs.alias("probability"),
-                                                 F.col("charges").alias("charge"))),
-                           "n_values")
-            .select(F.col("probability").cast("double").alias("probability"),
-                    F.col("charge").cast("decimal(18,2)").alias("charge"), "n_values"))
+    """Approximate charge quantiles over non-NULL charges (rank error about 0.2%).
+
+    Charges are sketched as whole cents, so a reported charge is one that
+    occurs. No row is returned when there are no charges.
+    """
+    cents = billing.where(F.col("amount_charged").isNotNull()).select(
+        (F.col("amount_charged") * 100).cast("long").alias("cents"),
+        (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
+    parts = cents.groupBy("part").agg(F.kll_sketch_agg_bigint("cents", F.lit(SKETCH_SIZE)).alias("sketch"),
+                                      F.count(F.lit(1)).alias("n"))
+    whole = parts.agg(F.kll_merge_agg_bigint("sketch", F.lit(SKETCH_SIZE)).alias("sketch"),
+                      F.sum("n").alias("n_values")).where("n_values > 0")
+    ranks = F.array(*[F.lit(float(p)) for p in probabilities])
+    found = F.arrays_zip(ranks.alias("probability"),
+                         F.kll_sketch_get_quantile_bigint("sketch", ranks).alias("cents"))
+    return whole.select("n_values", F.inline(found)).select(
+        "probability", (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("charge"),
+        "n_values")
 
 
 def approx_balance_median_by_insurance(extract: DataFrame) -> DataFrame:

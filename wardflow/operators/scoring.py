@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import draws
+from wardflow.session import computed_once, stored_table
 
 HOLDOUT_MODULUS = 5
 DENIED = "denied"
@@ -53,14 +54,14 @@ def denial_features(billing: DataFrame, patients: DataFrame) -> DataFrame:
 
     Besides the bill's own fields, a bill carries its patient's payer and the
     order of magnitude of the patient's bill count (accounts such as a house
-    account that collect many bills behave differently). Both joins are left
-    joins keyed on ``patient_id`` with billing as the splittable (left) side,
-    so adaptive execution can divide a hot account's partition; the counts
-    come from a partially aggregated ``groupBy``.
+    account that collect many bills behave differently). Both come from one
+    table per account, computed first, so that billing is joined once and
+    adaptive execution can divide a hot account's partition.
     """
     payer = patients.select("patient_id", _norm("insurance_type").alias("payer"))
     volume = (billing.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
               .agg(F.floor(F.log10(F.count(F.lit(1)))).cast("string").alias("volume_band")))
+    accounts = stored_table(volume.join(payer, "patient_id", "left"), "billed-accounts")
     charged = F.col("amount_charged")
     bills = billing.select(
         "bill_id", "patient_id", "payment_status",
@@ -71,8 +72,8 @@ def denial_features(billing: DataFrame, patients: DataFrame) -> DataFrame:
         .when(charged == 0, "zero").otherwise("positive").alias("charge_kind"),
         F.floor(F.log10(F.abs(charged) + 1) * 2).cast("string").alias("amount_band"),
         F.coalesce(F.log1p(F.abs(charged.cast("double"))), F.lit(0.0)).alias("log_amount"))
-    with_payer = bills.join(payer, "patient_id", "left").join(volume, "patient_id", "left")
-    return with_payer.withColumn("label", denial_label(F.col("payment_status")))
+    return bills.join(accounts, "patient_id", "left").withColumn(
+        "label", denial_label(F.col("payment_status")))
 
 
 def is_holdout(bill_id: Column) -> Column:
@@ -141,50 +142,47 @@ def held_out_quality(model: PipelineModel, features: DataFrame) -> DenialQuality
 
 # -- charge anomalies ----------------------------------------------------------------
 
-def charge_profiles(billing: DataFrame, min_support: int = 30) -> DataFrame:
-    """Per service line with at least ``min_support`` positive charges: the
-    10th, 50th and 90th percentile of positive charges (approximate)."""
-    positive = billing.where(F.col("amount_charged") > 0).select(
-        _norm("description").alias("service"),
-        F.col("amount_charged").cast("double").alias("amount"))
-    return (positive.groupBy("service")
-            .agg(F.count(F.lit(1)).alias("support"),
-                 F.percentile_approx("amount", [0.1, 0.5, 0.9], 1000).alias("q"))
-            .where(F.col("support") >= min_support)
-            .select("service", "support", F.col("q")[0].alias("p10"),
-                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")))
-
+QUANTILES = (0.1, 0.5, 0.9)
 
-def _join_small(big: DataFrame, small: DataFrame, on: str, max_broadcast_rows: int) -> DataFrame:
-    """Left join ``small`` onto ``big``, broadcast only when its row count is checked small."""
-    if small.count() <= max_broadcast_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, "left")
 
+def charge_profiles(billing: DataFrame, prior: int = 30) -> DataFrame:
+    """Per service line the usual charges: ``p10``, ``p50`` and ``p90`` of positive ones.
 
-def charge_anomaly_scores(billing: DataFrame, min_support: int = 30,
-                          spread_limit: float = 3.0,
-                          max_broadcast_rows: int = 100_000) -> DataFrame:
+    A line's own quantiles are blended with those of all charges, which count
+    like ``prior`` charges more, so every line shapes its profile by as much
+    as it has to say. The row with a NULL ``service`` is the profile of all charges.
+    """
+    positive = billing.where(F.col("amount_charged") > 0).select(
+        _norm("description").alias("service"),
+        F.col("amount_charged").cast("double").alias("amount"))
+    quantiles = F.percentile_approx("amount", list(QUANTILES), 1000).alias("q")
+    overall = positive.agg(quantiles).first()["q"] or [1.0] * len(QUANTILES)
+    weight = F.col("support") / (F.col("support") + prior)
+    blended = [F.exp(weight * F.log(F.col("q")[i]) + (1 - weight) * F.log(F.lit(usual)))
+               for i, usual in enumerate(overall)]
+    lines = (positive.where("service IS NOT NULL").groupBy("service")
+             .agg(F.count(F.lit(1)).alias("support"), quantiles)
+             .select("service", *[b.alias(n) for b, n in zip(blended, ("p10", "p50", "p90"))]))
+    every = billing.sparkSession.createDataFrame(
+        [(None, *overall)], "service string, p10 double, p50 double, p90 double")
+    return lines.unionByName(every)
+
+
+def charge_anomaly_scores(billing: DataFrame, prior: int = 30, spread_limit: float = 3.0) -> DataFrame:
     """Flag each bill's charge for the cleaning stage.
 
     ``anomaly_score`` is the distance of ``log(|charge|)`` from the service
-    line's median, in units of the line's log-spread (p90/p10); service
-    lines with too few charges use the profile of all charges. Flags, in
+    line's median, in units of the line's log-spread (p90/p10); bills without
+    a known service line use the profile of all charges. Flags, in
     priority order: ``missing``, ``placeholder`` (99999.99), ``zero``,
     ``sign_error`` (negative with a usual magnitude), ``negative``,
     ``implausible_high``, ``implausible_low``, else ``ok``.
     """
-    service = _norm("description")
-    profiles = charge_profiles(billing, min_support)
-    overall = (billing.where(F.col("amount_charged") > 0)
-               .agg(F.percentile_approx(F.col("amount_charged").cast("double"),
-                                        [0.1, 0.5, 0.9], 1000).alias("q"))
-               .collect()[0]["q"]) or [1.0, 1.0, 1.0]
-    bills = billing.select("bill_id", "description", "amount_charged", service.alias("service"))
-    with_profile = _join_small(bills, profiles, "service", max_broadcast_rows)
-    p10 = F.coalesce(F.col("p10"), F.lit(float(overall[0])))
-    p50 = F.coalesce(F.col("p50"), F.lit(float(overall[1])))
-    p90 = F.coalesce(F.col("p90"), F.lit(float(overall[2])))
+    profiles = computed_once(charge_profiles(billing, prior))
+    overall = profiles.where("service IS NULL").first()
+    bills = billing.select("bill_id", "description", "amount_charged", _norm("description").alias("service"))
+    with_profile = bills.join(profiles, "service", "left")
+    p10, p50, p90 = (F.coalesce(F.col(p), F.lit(overall[p])) for p in ("p10", "p50", "p90"))
     spread = F.greatest(F.log(p90) - F.log(p10), F.lit(1e-6))
     magnitude = F.abs(F.col("amount_charged").cast("double"))
     score = F.when(magnitude > 0, F.abs(F.log(magnitude) - F.log(p50)) / spread)

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import scoring
-from wardflow.session import work_path
+from wardflow.session import computed_once, work_path
 from wardflow.sources.tables import read_table
 
 
@@ -25,8 +25,8 @@ def denial_risk_scores(spark: SparkSession, base_dir: str, model_path: str | Non
     model scores the bills as they are.
     """
     model_path = model_path or denial_model_path(spark)
-    features = scoring.denial_features(read_table(spark, base_dir, "billing"),
-                                       read_table(spark, base_dir, "patients"))
+    features = computed_once(scoring.denial_features(read_table(spark, base_dir, "billing"),
+                                                     read_table(spark, base_dir, "patients")))
     if retrain:
         model = scoring.train_denial_model(features, model_path)
         quality = scoring.held_out_quality(model, features)

@@ -10,6 +10,7 @@ temporary folder.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,17 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and read it back.
+
+    Unlike a checkpoint, the table does not keep its partitioning, so a later
+    join shuffles it anew and adaptive execution can split hot keys.
+    """
+    path = work_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "exports", "x")``."""
     return posixpath.join(shared_dir(spark), "wardflow", *parts)

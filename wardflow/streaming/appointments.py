@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from wardflow import schemas
 from wardflow.operators.appointments import APPOINTMENT_COLUMNS, version_rank_key
 from wardflow.sources.tables import table_path
-from wardflow.streaming.tables import (compact, current_rows, run_to_completion,
+from wardflow.streaming.tables import (current_rows, run_to_completion,
                                        stream_home, stream_table, upsert_batch)
 
 LATEST_SCHEMA = T.StructType(schemas.APPOINTMENTS.fields + [
@@ -44,5 +44,4 @@ def streaming_appointment_latest(spark: SparkSession, base_dir: str,
     run_to_completion(current.writeStream.outputMode("update")
                       .foreachBatch(upsert_batch(table))
                       .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    compact(spark, table, ["appointment_id"], LATEST_SCHEMA)
     return current_rows(spark, table, ["appointment_id"], LATEST_SCHEMA)

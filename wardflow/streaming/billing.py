@@ -21,7 +21,7 @@ from wardflow import schemas
 from wardflow.functions.exact import count_pct_1dp, ratio_pct_1dp
 from wardflow.functions.instants import utc_date
 from wardflow.sources.tables import read_table, table_path
-from wardflow.streaming.tables import (compact, current_rows, run_to_completion,
+from wardflow.streaming.tables import (current_rows, run_to_completion,
                                        stream_home, stream_table, upsert_batch,
                                        write_base_version)
 
@@ -70,7 +70,6 @@ def streaming_billing_rollup(spark: SparkSession, base_dir: str,
               .groupBy("patient_id").agg(*_sums()))
     run_to_completion(rollup.writeStream.outputMode("update").foreachBatch(upsert_batch(table))
                       .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    compact(spark, table, ["patient_id"], ROLLUP_SCHEMA)
     return current_rows(spark, table, ["patient_id"], ROLLUP_SCHEMA)
 
 
@@ -92,7 +91,6 @@ def streaming_daily_postings(spark: SparkSession, base_dir: str,
                      F.count_if(F.coalesce(late, F.lit(False))).alias("late_bills")))
     run_to_completion(postings.writeStream.outputMode("update").foreachBatch(upsert_batch(table))
                       .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    compact(spark, table, ["posting_day"], POSTINGS_SCHEMA)
     return current_rows(spark, table, ["posting_day"], POSTINGS_SCHEMA)
 
 
@@ -134,7 +132,6 @@ def _patient_totals_stream(spark: SparkSession, base_dir: str, job: str,
                    F.sum("amount_charged").cast(MONEY_SUM).alias("total_billed")))
     run_to_completion(totals.writeStream.outputMode("update").foreachBatch(upsert_batch(table))
                       .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    compact(spark, table, ["patient_id"], PATIENT_STATE_SCHEMA)
     return current_rows(spark, table, ["patient_id"], PATIENT_STATE_SCHEMA)
 
 
@@ -211,7 +208,6 @@ def streaming_extract_upsert(spark: SparkSession, base_dir: str,
                           .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     finally:
         patients.unpersist()
-    compact(spark, table, ["patient_id"], schemas.EXTRACT)
     return current_rows(spark, table, ["patient_id"], schemas.EXTRACT)
 
 

@@ -15,8 +15,8 @@ Progress lives in the query's checkpoint folder under the shared folder,
 so a restarted job resumes from saved offsets and state without losing or
 double-counting a row.
 
-Compaction keeps reads bounded: when many batch partitions have piled up
-since the last snapshot, the current rows are written as a full snapshot
+Compaction keeps reads bounded. It is a maintenance call (:func:`compact`)
+to schedule between runs of a stream: the current rows are written as a full snapshot
 into the newest batch's partition and a small marker table records that
 batch id; readers then scan only partitions from the marker on. Older
 partitions are left in place.
@@ -124,9 +124,8 @@ def current_rows(spark: SparkSession, table: str, keys: Iterable[str],
         *[f.name for f in schema.fields])
 
 
-def compact(spark: SparkSession, table: str, keys: Iterable[str], schema: T.StructType,
-            max_batches: int = 50) -> bool:
-    """Write a full snapshot when more than ``max_batches`` batches follow the last one.
+def compact(spark: SparkSession, table: str, keys: Iterable[str], schema: T.StructType) -> bool:
+    """Write a full snapshot; False when no batch follows the last one.
 
     Run only while no stream writes to the table. The snapshot overwrites the
     newest batch's partition with the current row of every key (which that
@@ -135,7 +134,7 @@ def compact(spark: SparkSession, table: str, keys: Iterable[str], schema: T.Stru
     """
     since = snapshot_batch(spark, table)
     pending = [b for b in _batch_ids(spark, table) if b >= 0 and (since is None or b > since)]
-    if len(pending) <= max_batches:
+    if not pending:
         return False
     newest = pending[-1]
     snapshot = current_rows(spark, table, keys, schema).checkpoint(eager=True)
