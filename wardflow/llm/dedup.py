@@ -27,8 +27,12 @@ from pyspark.sql import functions as F
 from wardflow.llm.common import joined_by_key, read_table, staged
 from wardflow.session import work_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without reserving some megabytes ahead for each of its many partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Arrival files taken per micro-batch.
 FILES_PER_BATCH = 1000
 
@@ -55,15 +59,17 @@ def track_copies(spark: SparkSession, arrivals: str, home: str) -> DataFrame:
     stream = (spark.readStream.schema("doc_id long, digest binary")
               .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(arrivals))
     entries = stream.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (entries.writeStream.outputMode("update").foreachBatch(write)
                  .option("checkpointLocation", posixpath.join(home, "state"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # both values only ever grow, so the largest are the latest
     return (spark.read.schema("digest binary, keep_id long, group_size long, batch long").parquet(table)
             .groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")))
