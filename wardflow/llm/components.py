@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to its smallest one, then every node ties its smaller
     neighbours to the smallest. The number of edges never grows, the number of
     repetitions grows with the logarithm of the graph's size, and a node with
-    very many neighbours only meets partial minima and splittable joins.
+    very many neighbours only meets partial minima and splittable joins: the
+    minima are written before they are joined, because adaptive execution does
+    not split a join whose other side is still being aggregated.
     """
     links = staged(edges.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
@@ -28,11 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        lowest = both.groupBy("node").agg(F.least("node", F.min("root")).alias("low"))
+        lowest = staged(both.groupBy("node").agg(F.least("node", F.min("root")).alias("low"))
+                        .coalesce(tasks), "lowest")
         large = both.where("root > node").join(lowest, "node").select(
             F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         large = staged(large.coalesce(tasks), "large-star")
-        lowest = large.groupBy("node").agg(F.min("root").alias("low"))
+        lowest = staged(large.groupBy("node").agg(F.min("root").alias("low")).coalesce(tasks), "lowest")
         small = large.join(lowest, "node").where("root != low").select(
             F.col("root").alias("node"), F.col("low").alias("root"))
         links = staged(small.unionByName(lowest.withColumnRenamed("low", "root")).distinct()

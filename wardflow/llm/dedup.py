@@ -88,8 +88,8 @@ def copy_groups(docs: DataFrame, digest=sha256) -> DataFrame:
 
     texts = docs.select("doc_id", _content().alias("content"), digest(_content()).alias("digest"))
     proposed = staged(joined_by_key(texts, repeated, "digest"), "proposed")
-    kept = proposed.where("doc_id = keep_id").groupBy("digest").agg(F.min("content").alias("kept"))
-    # no grouping here, so that the join can split a text with very many copies
+    kept = staged(proposed.where("doc_id = keep_id").groupBy("digest").agg(F.min("content").alias("kept")), "kept")
+    # no grouping on either side, so that the join can split a text with very many copies
     differ = staged(proposed.join(kept, "digest").where("content != kept").select("digest"), "differ").distinct()
     if differ.isEmpty():
         return grouped

@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import joined_by_key, read_table, staged
@@ -311,9 +311,10 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     hashed = staged(_sets_of(docs, width, MinHasher(*row_plan(percent / 100))), "sets")
     rows = hashed.where("rows IS NOT NULL").select("set", F.explode("rows").alias("row"))
-    meeting = rows.withColumn("low", F.min("set").over(Window.partitionBy("row")))
-    blocks = connected_components(meeting.where("set != low").select(
-        F.col("set").alias("a"), F.col("low").alias("b")).distinct())
+    # few rows are shared; written first, they are sent to all tasks or leave the join free to split a hot row
+    shared = staged(rows.groupBy("row").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+                    .where("low != high").drop("high"), "shared-rows")
+    blocks = connected_components(rows.join(shared, "row").select(F.col("set").alias("a"), F.col("low").alias("b")))
 
     sizes = blocks.groupBy(F.col("root").alias("block")).agg(F.count("*").alias("members"))
     found = hashed.where("shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
@@ -344,7 +345,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     joined = hashed.select("doc_id", "shingles", "set").join(staged(groups, "groups"), "set", "left").select(
             "doc_id", "shingles", F.coalesce("root", "set").alias("root"))
     linked = joined.where("shingles > 0")
-    first = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    first = staged(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")), "first")
     return linked.join(first, "root").select(
         "doc_id", F.col("shingles").alias("n_shingles"), "component_id").unionByName(
             joined.where("shingles = 0").select(
