@@ -6,6 +6,11 @@ import os
 import subprocess
 import sys
 
+from wardflow import schemas
+from wardflow.operators.extract import patient_billing_extract
+from wardflow.sources.csv import read_csv
+from wardflow.sources.tables import read_table
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -28,3 +33,41 @@ def test_missing_tables_fail_with_status_1(tmp_path):
                 str(tmp_path))
     assert done.returncode == 1
     assert "extract failed" in done.stderr
+
+
+LOAD_AND_RUN = """
+import sys
+from wardflow.__main__ import main
+from wardflow.session import build_session
+from wardflow.sources.jdbc import write_table
+from wardflow.sources.tables import read_table
+
+tables, output = sys.argv[1:]
+spark = build_session(master="local[2]")
+driver = "org.apache.derby.jdbc.EmbeddedDriver"
+url = "jdbc:derby:memory:hospital;create=true"
+for name in ("patients", "billing"):
+    write_table(read_table(spark, tables, name), url, name, {"driver": driver})
+sys.exit(main(["--database", url, "--property", "driver=" + driver, "--output", output]))
+"""
+
+
+def test_a_database_gives_the_same_extract_as_files(spark, sf_small, tmp_path):
+    env = {**os.environ, "PYTHONPATH": REPO + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    done = subprocess.run([sys.executable, "-c", LOAD_AND_RUN, sf_small, str(tmp_path / "from-database")],
+                          cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.count("success") == 6  # five demonstration queries and the extract
+    saved = read_csv(spark, str(tmp_path / "from-database"), schemas.EXTRACT)
+    patients, billing = (read_table(spark, sf_small, name) for name in ("patients", "billing"))
+    want = patient_billing_extract(patients, billing, "healthcare")
+    assert sorted(map(str, saved.drop("extracted_date").collect())) == \
+        sorted(map(str, want.drop("extracted_date").collect()))
+
+
+def test_fallback_goes_to_its_own_folder(tmp_path):
+    done = _run(["--tables", str(tmp_path / "missing"), "--skip-demos", "--output", str(tmp_path / "out"),
+                 "--synthetic-fallback", str(tmp_path / "synthetic")], str(tmp_path))
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "synthetic" in done.stdout and not (tmp_path / "out").exists()
+    assert any(name.endswith(".csv") for name in os.listdir(tmp_path / "synthetic"))
