@@ -144,7 +144,10 @@ def test_encoding_equals_the_tokenizers_library():
     assert "".join(decoder.text(own.encode("Héllo 漢字 🙂").split(" "))) == "héllo 漢字 🙂 "
 
 
-def test_neighbours_reach_nine_tenths_recall(spark):
+@pytest.mark.parametrize("block, tile", [(neighbours.BLOCK_ROWS, neighbours.TILE_QUERIES), (800, 40)])
+def test_neighbours_reach_nine_tenths_recall(spark, monkeypatch, block, tile):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
+    monkeypatch.setattr(neighbours, "TILE_QUERIES", tile)
     vectors = np.random.default_rng(3).standard_normal((3000, 24))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(3000, None), (3020, [0.0] * 24), (3040, [float("nan")] * 24), (3060, [None] * 24)]
@@ -156,6 +159,7 @@ def test_neighbours_reach_nine_tenths_recall(spark):
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:20]) & {r.vec_id for r in found if r.query_id == query})
     assert len(found) == 3000 and hits >= 0.9 * 3000
+    assert len({(r.query_id, r.vec_id) for r in found}) == len(found)
 
 
 def _valid_card(digits):

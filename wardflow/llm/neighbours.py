@@ -109,13 +109,14 @@ def nearest(vectors: DataFrame, is_query, count: int = NEIGHBOURS, share: float
     sound = vectors.select("vec_id", whole.alias("vector"), is_query.alias("asks")).where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0))
-    rows = staged(sound, "vectors")
+    # stored, since the number would be drawn anew for every copy of a row made below
+    rows = staged(sound.withColumn("row", F.monotonically_increasing_id()), "vectors")
     sizes = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).first()
     blocks = max(1, math.ceil(sizes["rows"] / BLOCK_ROWS))
     tiles = max(1, math.ceil(sizes["queries"] / TILE_QUERIES))
 
     def dealt(part: str, number: int):
-        return F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id(), F.lit(part)), F.lit(number))
+        return F.pmod(F.xxhash64("vec_id", "row", F.lit(part)), F.lit(number))
 
     def every(number: int):
         return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
