@@ -183,6 +183,7 @@ def test_personal_data_equals_plain_patterns(spark):
     parts = ["a", "b.c", "@", ".", " ", "-", "_", "🙂", "+1", "x@y.z", "23", "(", "4111111111111111", "255", "0"]
     texts = ["".join(draw.choices(parts, k=22)) for _ in range(1500)]
     texts += ["", None, " 4111111111111111 ", "4" * 20000, "1 " * 8000, "a@" + "c." * 5000 + "d", "x" * 50000]
+    texts += ["from 10.0.0.1 to 0.0.0.0", "127.0.0.1, 192.168.000.010", "256.0.0.1 0.0.0.256"]
     for row in personal_data.personal_data(_docs(spark, texts)).collect():
         found = [(kind, s.start, s.stop) for kind in ("email", "ip", "card", "phone") for s in row[kind]]
         assert found == _base_spans(texts[row.doc_id] or "")

@@ -36,7 +36,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BETWEEN_NUMBERS = r"[^0-9]{2,}+|[^0-9\x20-]|\A[\x20-]|[\x20-]\z"
 CANDIDATE = r"[\p{L}\p{N}_-]{16,}+"
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# Empty after the zeros for a part of 0; IP has made sure that there is a digit.
+_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 GAZETTEER = ("token", "secret", "password", "passwd", "api", "key", "pin", "card", "account", "iban",
              "ssn", "passport", "login", "credential")
 #: Characters in front of a candidate that the gazetteer looks at.
