@@ -110,6 +110,42 @@ def test_licence_sentences_make_licences():
     assert found("This is under the GNU General Public License, version 3.") == ["GPL-3.0-only"]
     assert found("Licensed under CC BY-NC 4.0.") == ["CC-BY-NC-4.0"]
     assert found(None) == found("") == found("Plain words only.") == []
+    assert found("Text is available under CC BY-SA 4.0.") == found("Text: CC-BY-SA-4.0") == ["CC-BY-SA-4.0"]
+    assert found("Data: CC0") == found("Data: (CC 0).") == ["CC0-1.0"]
+    assert found("a { color: #cc0; }") == []
+
+
+@pytest.mark.parametrize("name, version, licence", [
+    ("GNU General Public License", "2", "GPL-2.0-or-later"), ("GNU General Public License", "3", "GPL-3.0-or-later"),
+    ("GNU Lesser General Public License", "2.1", "LGPL-2.1-or-later"),
+    ("GNU Affero General Public License", "3", "AGPL-3.0-or-later")])
+def test_licence_notices_keep_their_version(name, version, licence):
+    notice = f"""This program is free software: you can redistribute it and/or modify
+it under the terms of the {name} as published by the Free Software Foundation,
+either version {version} of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the {name} for more details.
+
+You should have received a copy of the {name} along with this program."""
+
+    def found(text):
+        return licenses.licences(licenses.sentence_identifiers(text))
+
+    assert found(notice) == [licence]
+    assert found(notice.replace(", or (at your option) any later version", "")) == [licence.replace("or-later", "only")]
+    assert found(f"Under version {version} of the {name}.") == [licence.replace("or-later", "only")]
+
+
+def test_licence_versions_without_the_word():
+    def found(text):
+        return licenses.licences(licenses.sentence_identifiers(text))
+
+    assert found("Under the Apache License 2.0.") == found("Apache License, v2.0") == ["Apache-2.0"]
+    assert found("Mozilla Public License, v. 2.0. If a copy") == ["MPL-2.0"]
+    assert found("Under the Apache License. 2020 Some Name") == ["Apache"]
+    assert found("The GNU General Public License or the Apache License, Version 2.0") == ["GPL-only", "Apache-2.0"]
 
 
 @pytest.mark.parametrize("digest", [dedup.sha256, lambda c: F.substring(dedup.sha256(c), 1, 0)])

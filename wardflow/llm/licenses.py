@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from wardflow.llm.common import read_table
 
 #: Only sentences with one of these can be licence sentences.
-HINT = re.compile(r"licen[cs]e|copyright|warrant|permission|permitted|redistribut|public domain|spdx|"
-                  r"rights reserved|endorse", re.I)
+HINT = re.compile(r"licen[cs]e|copyright|warrant|permission|permitted|redistribut|public\s+domain|spdx|"
+                  r"rights\s+reserved|endorse|\bcc[\s-]?0\b|\bcc[\s-]+by\b", re.I)
 
 #: Identifier and the normalised sentence it stands for; a group becomes part of the identifier.
 SENTENCES = [(name, re.compile(pattern)) for name, pattern in [
@@ -42,8 +42,8 @@ SENTENCES = [(name, re.compile(pattern)) for name, pattern in [
     ("GPL", r"gnu general public license(?:.{0,30}?version (\d[\d.]*))?"),
     ("APACHE", r"apache license(?:.{0,10}?version (\d[\d.]*))?"),
     ("MPL", r"mozilla public license(?:.{0,10}?(?:version|v\.?) ?(\d[\d.]*))?"),
-    ("CC0", r"\bcc0\b"),
-    ("CC", r"\bcc (by(?:-(?:nc|nd|sa))* ?\d?[\d.]*)"),
+    ("CC0", r"\bcc[ -]?0\b"),
+    ("CC", r"\bcc[ -](by(?:-(?:nc|nd|sa))*\b(?:[ -]\d[\d.]*)?)"),
     ("MIT", r"\bmit license"),
     ("BSD", r"\bbsd (?:\d-clause )?license"),
     ("ISC", r"\bisc license"),
@@ -79,17 +79,18 @@ RULES = [
 ]
 
 _SENTENCE_END = re.compile(r"(?<=[.!?;])\s+(?=\W*[A-Z(])|\n\s*\n")
-_DECORATION = re.compile(r"[^\w\s./:+-]+")
+# #cc0 is a colour
+_DECORATION = re.compile(r"#cc0\b|[^\w\s./:+-]+", re.I)
 
 
 def sentence_identifiers(text: str | None) -> list[tuple[str, str]]:
     """Identifier and detail (such as the version) of each licence sentence, in order."""
-    if not text or not HINT.search(text):
+    plain = _DECORATION.sub("", text or "")
+    if not HINT.search(plain):
         return []
     found = []
-    plain = _DECORATION.sub("", text)
     for sentence in _SENTENCE_END.split(plain):
-        if not HINT.search(sentence) and not re.search(r"\bcc (by|0)", sentence, re.I):
+        if not HINT.search(sentence):
             continue
         sentence = " ".join(sentence.lower().split())
         used: list[tuple[int, int]] = []
