@@ -25,6 +25,19 @@ from wardflow.llm.common import read_table
 HINT = re.compile(r"licen[cs]e|copyright|warrant|permission|permitted|redistribut|public\s+domain|spdx|"
                   r"rights\s+reserved|endorse|\bcc[\s-]?0\b|\bcc[\s-]+by\b", re.I)
 
+_NUMBER = r"(\d(?:\.\d+)*)(?!\d)"
+
+
+def _versioned(name: str, gap: str) -> str:
+    """``name`` with its version: in front, right behind, or after ``gap`` and the word "version"."""
+    return (rf"(?:\bversion {_NUMBER} of the )?{name}"
+            rf"(?:[ -](?:v\.? ?|{gap}\bversion )?{_NUMBER})?")
+
+
+#: What may lie between the name and the version, but no other licence's name.
+_NEAR = r"(?:(?!gnu |apache |mozilla ).){0,10}?"
+_GNU = r"(?:as published by the free software foundation )?(?:(?!gnu |apache |mozilla ).){0,30}?"
+
 #: Identifier and the normalised sentence it stands for; a group becomes part of the identifier.
 SENTENCES = [(name, re.compile(pattern)) for name, pattern in [
     ("SPDX", r"spdx license identifier:? ([a-z0-9.+-]+)"),
@@ -36,12 +49,12 @@ SENTENCES = [(name, re.compile(pattern)) for name, pattern in [
     ("BSD-SOURCE", r"redistributions of source code must retain"),
     ("BSD-BINARY", r"redistributions in binary form must reproduce"),
     ("BSD-ENDORSE", r"may be used to endorse or promote products"),
-    ("OR-LATER", r"(?:either version \d[\d.]* .{0,40})?or at your option any later version"),
-    ("AGPL", r"gnu affero general public license(?:.{0,30}?version (\d[\d.]*))?"),
-    ("LGPL", r"gnu (?:lesser|library) general public license(?:.{0,30}?version (\d[\d.]*))?"),
-    ("GPL", r"gnu general public license(?:.{0,30}?version (\d[\d.]*))?"),
-    ("APACHE", r"apache license(?:.{0,10}?version (\d[\d.]*))?"),
-    ("MPL", r"mozilla public license(?:.{0,10}?(?:version|v\.?) ?(\d[\d.]*))?"),
+    ("OR-LATER", r"or at your option any later version"),
+    ("AGPL", _versioned("gnu affero general public license", _GNU)),
+    ("LGPL", _versioned("gnu (?:lesser|library) general public license", _GNU)),
+    ("GPL", _versioned("gnu general public license", _GNU)),
+    ("APACHE", _versioned("apache license", _NEAR)),
+    ("MPL", _versioned("mozilla public license", _NEAR)),
     ("CC0", r"\bcc[ -]?0\b"),
     ("CC", r"\bcc[ -](by(?:-(?:nc|nd|sa))*\b(?:[ -]\d[\d.]*)?)"),
     ("MIT", r"\bmit license"),
@@ -99,26 +112,32 @@ def sentence_identifiers(text: str | None) -> list[tuple[str, str]]:
             for match in pattern.finditer(sentence):
                 if all(match.end() <= a or match.start() >= b for a, b in used):
                     used.append(match.span())
-                    detail = match[1] if pattern.groups and match[1] else ""
+                    detail = next(filter(None, match.groups()), "")
                     here.append((match.start(), name, detail.strip().rstrip(".")))
         found += [(name, detail) for _, name, detail in sorted(here)]
     return found
 
 
 def licences(identifiers: list[tuple[str, str]]) -> list[str]:
-    """Licences named by a sequence of sentence identifiers, without repeats, in order."""
+    """Licences named by a sequence of sentence identifiers, without repeats, in order.
+
+    A name without a version adds nothing if the text gives its version elsewhere.
+    """
     names: list[str | None] = [name for name, _ in identifiers]
+    versioned = {name for name, detail in identifiers if detail}
     found = {}
     for sequence, licence in RULES:
         for at in range(len(names) - len(sequence) + 1):
             if tuple(names[at:at + len(sequence)]) == sequence:
                 detail = next((d for _, d in identifiers[at:at + len(sequence)] if d), "")
+                names[at:at + len(sequence)] = [None] * len(sequence)
+                if not detail and len(sequence) == 1 and sequence[0] in versioned:
+                    continue
                 if licence != "{}":
                     detail = detail.upper().replace(" ", "-")
                     if detail.isdigit():
                         detail += ".0"
                 found[at] = licence.format(detail).replace("--", "-").rstrip("-")
-                names[at:at + len(sequence)] = [None] * len(sequence)
     found |= {at: "unknown" for at, name in enumerate(names) if name}
     return list(dict.fromkeys(found[at] for at in sorted(found)))
 
