@@ -219,12 +219,26 @@ def test_personal_data_equals_plain_patterns(spark):
     parts = ["a", "b.c", "@", ".", " ", "-", "_", "🙂", "+1", "x@y.z", "23", "(", "4111111111111111", "255", "0"]
     texts = ["".join(draw.choices(parts, k=22)) for _ in range(1500)]
     texts += ["", None, " 4111111111111111 ", "4" * 20000, "1 " * 8000, "a@" + "c." * 5000 + "d", "x" * 50000]
+    texts += ["key " * 20000, "key_" * 20000, "pin 0" * 9000]
     texts += ["from 10.0.0.1 to 0.0.0.0", "127.0.0.1, 192.168.000.010", "256.0.0.1 0.0.0.256"]
     for row in personal_data.personal_data(_docs(spark, texts)).collect():
         found = [(kind, s.start, s.stop) for kind in ("email", "ip", "card", "phone") for s in row[kind]]
         assert found == _base_spans(texts[row.doc_id] or "")
 
 
+def test_short_and_spaced_private_strings_are_found(spark):
+    private = {  # all made up for this test
+        "password: hunter2": "hunter2", "my PIN is 4711": "4711", "SSN 123-45-6789": "123-45-6789",
+        "Passport No. C01X00T47": "C01X00T47", "IBAN: GB82 WEST 1234 5698 7654 32": "GB82 WEST 1234 5698 7654 32",
+        "call 030 1234567 now": "030 1234567", "call (212) 555-0143 today": "(212) 555-0143"}
+    plain = ["the key idea here", "account for it all", "an internationalisation story", "on 2020-01-02 it rained",
+             "a card game", "uncharacteristically calm"]
+    texts = [*private, *plain] * 20
+    for row in personal_data.personal_data(_docs(spark, texts)).collect():
+        text = texts[row.doc_id]
+        assert [text[s.start:s.stop] for s in row.added] == ([private[text]] if text in private else [])
+
+
 def test_pipeline_runs_on_odd_tables(spark, sf_small):
     import corpus_pipeline
 

@@ -5,7 +5,8 @@ card numbers (13 to 19 digits with a valid check digit) and international
 phone numbers. They are always reported.
 
 Other strings can be private without fitting a pattern, such as access keys
-or numbers with a wrong check digit. Long unbroken strings are candidates.
+or numbers with a wrong check digit. Long unbroken strings are candidates, and
+so are groups of numbers and whatever follows a word of the gazetteer.
 Several labelers vote on each: its shape, its mix of characters, words of a
 gazetteer in front of it, and the signs around it. Expectation-maximisation
 estimates from the agreement of the votes how reliable each labeler is, and
@@ -34,12 +35,23 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: What lies between numbers whose digits are joined by single spaces or hyphens at most.
 BETWEEN_NUMBERS = r"[^0-9]{2,}+|[^0-9\x20-]|\A[\x20-]|[\x20-]\z"
-CANDIDATE = r"[\p{L}\p{N}_-]{16,}+"
-
 # Empty after the zeros for a part of 0; IP has made sure that there is a digit.
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 GAZETTEER = ("token", "secret", "password", "passwd", "api", "key", "pin", "card", "account", "iban",
              "ssn", "passport", "login", "credential")
+_WORDS = "|".join(GAZETTEER)
+_LINK = "is|was|no|nr|number|code"
+#: A word of the gazetteer and the signs up to what it names.
+LEAD = (rf"(?<![\p{{L}}\p{{N}}])(?i:(?:{_WORDS})s?+(?:[_\x20-](?:{_WORDS}|{_LINK})s?+(?![\p{{L}}\p{{N}}])){{0,3}}+)"
+        r"(?:\x20-\x20|[^\p{L}\p{N}_\n-]{1,4}+)")
+#: Numbers in groups: account numbers, social security numbers, and national phone numbers.
+GROUPS = (r"(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+          r"|(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}|0[0-9](?:[\x20.-][0-9]{2}){4}"
+          r"|(?:\(0[0-9]{2,4}\)\x20?|0[0-9]{2,4}[\x20/-])[0-9]{3,8}(?:[\x20-][0-9]{2,5}){0,3})(?![\p{L}\p{N}])")
+_LONG = r"[\p{L}\p{N}_-]{16,}+"
+#: Long strings and groups of numbers anywhere; after a word of the gazetteer, short strings too.
+CANDIDATE = (rf"{_LONG}|(?<![\p{{L}}\p{{N}}.-]){GROUPS}"
+             rf"|{LEAD}(?:{_LONG}|{GROUPS}|[^\s\"'`,;<>()|]{{4,64}}(?<![.:!?]))")
 #: Characters in front of a candidate that the gazetteer looks at.
 CONTEXT = 24
 #: A candidate is reported from this probability on.
@@ -113,7 +125,12 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 
 def _candidates(text: Column) -> Column:
-    """Long unbroken strings with their votes and features; a null vote abstains."""
+    """Strings that may be private with their votes and features; a null vote abstains."""
+    def named(span: Column) -> Column:
+        lead = F.length(F.regexp_extract(span["found"], rf"\A{LEAD}", 0))
+        return F.struct((span["start"] + lead).alias("start"), span["stop"].alias("stop"),
+                        F.substring(span["found"], lead + 1, F.length(span["found"])).alias("found"))
+
     def described(span: Column) -> Column:
         found = span["found"]
         before = F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)).cast("int"),
@@ -121,23 +138,27 @@ def _candidates(text: Column) -> Column:
         after = F.substring(text, (span["stop"] + 1).cast("int"), F.lit(1))
         share = F.length(_digits(found)) / F.length(found)
         signs = before.rlike(r"""[=:"'`]\s*\z""")
+        grouped = found.rlike(rf"\A{GROUPS}\z")
+        called = before.rlike(rf"(?:{_WORDS})s?(?:\W(?:{_LINK}))?\W*\z")
         votes = F.array(
-            F.when(found.rlike(r"\A(?:[0-9a-fA-F]{32,}|[0-9]{13,19})\z"), 1).when(
+            F.when(grouped | found.rlike(r"\A(?:[0-9a-fA-F]{32,}|[0-9]{13,19})\z"), 1).when(
                 found.rlike(r"\A[\p{L}-]+\z"), 0),
-            F.when(share >= 0.2, 1).otherwise(0),
-            F.when(before.rlike(rf"(?:{'|'.join(GAZETTEER)})\W*\z"), 1),
+            F.when(share >= 0.2, 1).when(share == 0, 0),
+            F.when(called, 1),
             F.when(signs & after.rlike(r"""["'`;,]|\A\z"""), 1).when(before.rlike(r"\p{L}[,.]? \z"), 0))
         features = F.array(
-            F.concat(F.lit("digits:"), F.floor(share * 4).cast("string")),
+            F.concat(F.lit("digits:"), F.ceil(share * 4).cast("string")),
             F.concat(F.lit("length:"), F.least(F.floor(F.length(found) / 8), F.lit(6)).cast("string")),
             F.concat(F.lit("letters:"), F.when(found.rlike(r"[^\x00-\x7F]"), "beyond ASCII").when(
                 found.rlike("[g-zG-Z]"), "any").otherwise("hexadecimal")),
-            F.concat(F.lit("signs:"), signs.cast("string")))
+            F.concat(F.lit("signs:"), signs.cast("string")),
+            F.concat(F.lit("grouped:"), grouped.cast("string")),
+            F.concat(F.lit("called:"), called.cast("string")))
         return F.struct(span["start"].alias("start"), span["stop"].alias("stop"),
-                        F.when(share == 1, "number").otherwise("key").alias("kind"),
+                        F.when((share == 1) | grouped, "number").otherwise("key").alias("kind"),
                         votes.alias("votes"), features.alias("features"))
 
-    return F.transform(matches(text, CANDIDATE), described)
+    return F.transform(F.transform(matches(text, CANDIDATE), named), described)
 
 
 def vote_probabilities(counts: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
