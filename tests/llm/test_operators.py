@@ -164,6 +164,12 @@ def test_repeated_rows_leave_one(spark):
     assert sorted(map(tuple, dedup.deduplicated(docs.union(docs)).collect())) == [(2, "b"), (3, "a")]
 
 
+def test_texts_with_null_ids_only_leave_one_row(spark):
+    rows = [(None, "a"), (None, "a"), (None, "b"), (4, "b"), (None, None), (None, ""), (None, "c")]
+    kept = dedup.deduplicated(spark.createDataFrame(rows, TEXT)).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == [("", None), ("a", None), ("b", 4), ("c", None)]
+
+
 def test_encoding_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 

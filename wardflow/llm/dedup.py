@@ -12,8 +12,8 @@ Digests only propose copies. The full bytes of every proposed copy are
 compared with the kept row's; texts that only share a digest are told apart.
 
 Defined results: a null text equals the empty text; of equal texts the row
-with the largest key stays, and of rows repeated with their key, one; an
-empty table gives no rows. Other columns are kept as they are.
+with the largest key stays, and of rows repeated with their key, one; a null
+key is the smallest; an empty table gives no rows. Other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def copy_groups(docs: DataFrame, digest=sha256) -> DataFrame:
 
     texts = docs.select("doc_id", _content().alias("content"), digest(_content()).alias("digest"))
     proposed = staged(joined_by_key(texts, repeated, "digest"), "proposed")
-    kept = staged(proposed.where("doc_id = keep_id").groupBy("digest").agg(F.min("content").alias("kept")), "kept")
+    kept = staged(proposed.where("doc_id <=> keep_id").groupBy("digest").agg(F.min("content").alias("kept")), "kept")
     # no grouping on either side, so that the join can split a text with very many copies
     differ = staged(proposed.join(kept, "digest").where("content != kept").select("digest"), "differ").distinct()
     if differ.isEmpty():
@@ -102,19 +102,20 @@ def copy_groups(docs: DataFrame, digest=sha256) -> DataFrame:
 
 def deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, columns unchanged."""
-    keep = staged(copy_groups(docs).where("doc_id = keep_id").groupBy(
+    keep = staged(copy_groups(docs).where("doc_id <=> keep_id").groupBy(
         F.col("doc_id").alias("_key"), F.col("digest").alias("_digest")).count(), "keep")
-    same = (F.col("doc_id") == F.col("_key")) & (sha256(_content()) == F.col("_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("_key")) & (sha256(_content()) == F.col("_digest"))
     kept = joined_by_key(docs, keep, same, "left_semi")
     repeated = keep.where("count > 1")
     if repeated.isEmpty():
         return kept
     return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+        kept.join(repeated, same, "left_semi").withColumn("_content", _content())
+        .dropDuplicates(["doc_id", "_content"]).drop("_content"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: the row that stays for its text, the number of copies, its digest."""
     groups = copy_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+    return groups.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                          F.lower(F.hex("digest")).alias("text_sha256"))
