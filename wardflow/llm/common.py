@@ -9,6 +9,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,19 @@ def uniform(*parts: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11) + 1) / F.lit(float(2 ** 53))
 
 
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers, of any lengths, in one compressed value."""
+    head = np.array([len(arrays), *map(len, arrays)], np.int64)
+    return zstandard.ZstdCompressor(level=1).compress(
+        b"".join([head.tobytes(), *[a.astype(np.int64).tobytes() for a in arrays]]))
+
+
+def unpacked(data: bytes) -> list[np.ndarray]:
+    numbers = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.int64)
+    lengths = numbers[1:1 + numbers[0]]
+    return np.split(numbers[1 + len(lengths):], np.cumsum(lengths)[:-1])
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

@@ -70,9 +70,9 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and hash of every word: a polynomial over its bytes, from one running sum."""
-    gap = _GAP[data]
+def word_hashes(data: np.ndarray, gaps: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of every word between ``gaps``: a polynomial over its bytes, from one running sum."""
+    gap = gaps[data]
     start = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
     end = np.flatnonzero(~gap & np.r_[gap[1:], True])
     total = np.r_[np.uint64(0), np.cumsum(_BYTE_VALUE[_LOWER[data]] * _powers(_BASE, len(data)))]
@@ -95,7 +95,7 @@ def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
 
 
 def _chunk_sets(parts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    start, words = _word_hashes(np.frombuffer(b"".join(parts), np.uint8))
+    start, words = word_hashes(np.frombuffer(b"".join(parts), np.uint8))
     bounds = np.searchsorted(start, np.r_[0, np.cumsum([len(p) for p in parts])])
     shingles = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for place in range(width):
