@@ -6,6 +6,7 @@ import collections
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 from wardflow.llm import alignment
 from wardflow.llm.alignment import BYTE_TOKENIZER, PIECE_TOKENIZER, ByteTokens, PieceTokens, aligned
@@ -15,6 +16,14 @@ TEXTS = [None, "", " ", "a", "The the theology of x.", "The the theology of x.",
          "word " * 3000, "12345678901234567890", "é and é"]
 
 
+def test_byte_tokens_equal_the_tokenizers_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    texts = [t for t in TEXTS if t] + ["x" + " " * 5000 + "y", "it's we'll I'M 12²Ⅷ\u0085 \x1c z", "a" * 5000]
+    assert ByteTokens(path).encode(texts) == [library.encode(" " + t, add_special_tokens=False).ids for t in texts]
+
+
 def _plain(texts):
     folder = os.environ["TOKENIZER_DIR"]
     sides = [ByteTokens(os.path.join(folder, BYTE_TOKENIZER)), PieceTokens(os.path.join(folder, PIECE_TOKENIZER))]

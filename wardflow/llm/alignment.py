@@ -23,6 +23,7 @@ rows of their own; special tokens written out in a text are plain text.
 from __future__ import annotations
 
 import heapq
+import json
 import math
 import os
 from collections.abc import Callable, Iterator
@@ -32,18 +33,20 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from wardflow.llm.bpe import byte_symbols
 from wardflow.llm.common import packed, read_table, staged, unpacked
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A portion ends at so many characters or documents.
-PORTION_CHARACTERS, PORTION_DOCUMENTS = 4_000_000, 1 << 16
+PORTION_CHARACTERS, PORTION_DOCUMENTS = 3_000_000, 1 << 16
 #: Characters encoded in one call.
-CALL_CHARACTERS = 500_000
+CALL_CHARACTERS = 250_000
 #: Parts that pairs are dealt to, and runs merged at once.
 RADIX, FAN_IN = 64, 64
 #: Bits of a record's numbers: first tokenizer's token, document within its portion.
@@ -53,31 +56,34 @@ PORTION = ("portion long, place int, doc_id long, n_a long, n_b long, n_groups l
            "radix int, pairs binary, records binary")
 
 
+#: How byte-level vocabularies of this kind split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteTokens:
-    """A byte-level tokenizer of the ``tokenizers`` library; a space is put before each text."""
+    """A byte-level tokenizer (JSON file), run by ``tiktoken``; a space is put before each text."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
-        self.model.no_truncation()
-        self.model.no_padding()
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary must be numbered in the order of its merges")
         value = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        names = sorted((i, t) for t, i in self.model.get_vocab(with_added_tokens=True).items())
-        self.pieces = [b""] * (names[-1][0] + 1)
-        for token, name in names:
-            self.pieces[token] = bytes(value[s] for s in name)
+        ranks = {bytes(value[s] for s in name): token for name, token in model["vocab"].items() if token <= merged[-1]}
+        self.model = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = [b""] * (merged[-1] + 1)
+        for piece, token in ranks.items():
+            self.pieces[token] = piece
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        found = self.model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        return [f.ids for f in found]
+        return [self.model.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokens:
     """A ``sentencepiece`` model, which puts a space before each text itself."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
         self.model = SentencePieceProcessor(model_file=path)
         self.pieces = []
         for token in range(self.model.get_piece_size()):
@@ -122,8 +128,9 @@ class Aligner:
         one, two = (np.concatenate(side) for side in ids)
         # all texts in a row: both sides have the same bytes, so they end together at every text's end
         ends = [np.cumsum(size[t]) for size, t in zip(self.sizes, (one, two))]
-        cuts = np.union1d(*ends)
-        shared = np.intersect1d(*ends, assume_unique=True)
+        both = np.sort(np.concatenate(ends), kind="stable")  # merges two sorted parts
+        again = np.r_[False, both[1:] == both[:-1]][:len(both)]
+        cuts, shared = both[~again], both[again]
         left, right = (np.searchsorted(e, cuts) for e in ends)
         text_of = np.repeat(np.arange(len(texts)), counts[0])
         link_text = text_of[left]
@@ -146,7 +153,7 @@ class Aligner:
         before = [np.cumsum(s) - s for s in size]
         names = np.empty(len(ids[0]) + len(ids[1]), object)
         for side, (token, e, shift) in enumerate(zip(ids, ends, (before[1], before[0] + size[0]))):
-            last = np.isin(e, shared, assume_unique=True)
+            last = np.r_[group[side][1:] != group[side][:-1], True][:len(e)]
             names[np.arange(len(token)) + shift[group[side]]] = self.names[side][
                 token + last * len(self.sides[side].pieces)]
         stops = np.cumsum(counts[0] + counts[1])
@@ -156,7 +163,8 @@ class Aligner:
         """A row per text, then a row per run of its links."""
         found, links = self.align(texts)
         yield found.assign(portion=number, place=range(len(texts)), doc_id=keys, radix=None, pairs=None, records=None)
-        records, times = np.unique(links, return_counts=True)
+        new = np.flatnonzero(np.r_[True, links[1:] != links[:-1]][:len(links)])
+        records, times = links[new], np.diff(np.r_[new, len(links)])
         pair, place = records >> PLACE_BITS, records & (1 << PLACE_BITS) - 1
         first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]][:len(pair)])
         documents = np.diff(np.r_[first, len(pair)])
