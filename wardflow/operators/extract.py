@@ -28,6 +28,33 @@ def run_date_column(run_date: dt.date | str | None) -> Column:
     return F.lit(str(run_date)).cast("date")
 
 
+def _sums(condition: Column | None = None, suffix: str = "") -> list[Column]:
+    """Aggregates of the bills that meet ``condition``, for :func:`_measures`."""
+    def counted(value: Column) -> Column:
+        return value if condition is None else F.when(condition, value)
+
+    charged, by_patient, by_insurer = (F.col("amount_charged"), F.col("patient_paid"),
+                                       F.col("insurance_paid"))
+    return [F.count(counted(F.lit(1))).alias(f"num_bills{suffix}"),
+            F.sum(counted(charged)).alias(f"lifetime_billed{suffix}"),
+            F.sum(counted(by_patient)).alias(f"paid_by_patient{suffix}"),
+            F.sum(counted(by_insurer)).alias(f"paid_by_insurance{suffix}"),
+            F.sum(counted(charged - by_patient - by_insurer)).alias(f"outstanding_balance{suffix}"),
+            F.max(counted(F.col("bill_date"))).alias(f"last_claim_date{suffix}")]
+
+
+def _measures(suffix: str = "") -> list[Column]:
+    """The seven billing measures from the aggregates of :func:`_sums`."""
+    billed, by_patient, by_insurer, outstanding = (
+        F.col(f"{name}{suffix}").cast(MONEY_SUM)
+        for name in ("lifetime_billed", "paid_by_patient", "paid_by_insurance", "outstanding_balance"))
+    columns = {"num_bills": F.col(f"num_bills{suffix}"), "lifetime_billed": billed,
+               "paid_by_patient": by_patient, "paid_by_insurance": by_insurer,
+               "recovery_rate_pct": ratio_pct_1dp(by_patient + by_insurer, billed),
+               "outstanding_balance": outstanding, "last_claim_date": F.col(f"last_claim_date{suffix}")}
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def patient_measures(billing: DataFrame) -> DataFrame:
     """The seven billing measures for every non-NULL ``patient_id`` in ``billing``.
 
@@ -36,27 +63,8 @@ def patient_measures(billing: DataFrame) -> DataFrame:
     operand drops out of it. The recovery rate is exact (see
     :func:`ratio_pct_1dp`) and NULL when a sum is NULL or charges sum to zero.
     """
-    charged, by_patient, by_insurer = (F.col("amount_charged"), F.col("patient_paid"),
-                                       F.col("insurance_paid"))
-    sums = (billing.where(F.col("patient_id").isNotNull())
-            .groupBy("patient_id")
-            .agg(F.count(F.lit(1)).alias("num_bills"),
-                 F.sum(charged).alias("lifetime_billed"),
-                 F.sum(by_patient).alias("paid_by_patient"),
-                 F.sum(by_insurer).alias("paid_by_insurance"),
-                 F.sum(charged - by_patient - by_insurer).alias("outstanding_balance"),
-                 F.max("bill_date").alias("last_claim_date")))
-    return sums.select(
-        "patient_id",
-        "num_bills",
-        F.col("lifetime_billed").cast(MONEY_SUM).alias("lifetime_billed"),
-        F.col("paid_by_patient").cast(MONEY_SUM).alias("paid_by_patient"),
-        F.col("paid_by_insurance").cast(MONEY_SUM).alias("paid_by_insurance"),
-        ratio_pct_1dp(F.col("paid_by_patient") + F.col("paid_by_insurance"),
-                      F.col("lifetime_billed")).alias("recovery_rate_pct"),
-        F.col("outstanding_balance").cast(MONEY_SUM).alias("outstanding_balance"),
-        "last_claim_date",
-    )
+    return (billing.where(F.col("patient_id").isNotNull())
+            .groupBy("patient_id").agg(*_sums()).select("patient_id", *_measures()))
 
 
 def extract_rows(patients: DataFrame, billing: DataFrame, schema_name: str = "healthcare",
@@ -101,6 +109,26 @@ def extract_as_of(patients: DataFrame, billing: DataFrame, cutoff: dt.datetime |
     return patient_billing_extract(patients, posted, schema_name, run_date)
 
 
+def extract_delta(patients: DataFrame, billing: DataFrame, before: dt.datetime | str,
+                  until: dt.datetime | str) -> DataFrame:
+    """Patients on file whose billing measures at ``until`` differ from those at ``before``.
+
+    A bill counts from the instant it was posted. Both states come from one
+    scan and one shuffle of the bills: every aggregate is computed twice, once
+    per cut-off. Putting the returned measures into an extract made at
+    ``before`` gives the extract at ``until``. ``change`` is ``new`` for a
+    patient without any bill before.
+    """
+    first, last = (F.lit(str(instant)).cast("timestamp") for instant in (before, until))
+    earlier = F.col("posted_at") <= first
+    sums = (billing.where(F.col("patient_id").isNotNull() & (F.col("posted_at") <= last))
+            .groupBy("patient_id").agg(*_sums(), *_sums(earlier, "_before")))
+    states = sums.select("patient_id", F.struct(*_measures()).alias("now"), F.struct(*_measures("_before")).alias("before"))
+    changed = states.where(~F.col("now").eqNullSafe(F.col("before")))
+    return changed.join(patients.select("patient_id"), "patient_id", "left_semi").select(
+        "patient_id", "now.*", F.when(F.col("before.num_bills") == 0, "new").otherwise("changed").alias("change"))
+
+
 def top_outstanding_balances(extract: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` rows of the sorted extract (a top-k, not a full sort)."""
     return (extract.orderBy(*extract_order()).limit(k)
@@ -203,6 +231,20 @@ EXTRACT_AS_OF_POSTING_SQL = (
     + "ORDER BY outstanding_balance DESC NULLS LAST, patient_id")
 
 
+#: With ``{before}`` and ``{until}`` in place of the instants, in UTC.
+EXTRACT_DELTA_SQL = """
+WITH before AS (%s), until AS (%s)
+SELECT u.patient_id, u.num_bills, u.lifetime_billed, u.paid_by_patient, u.paid_by_insurance, u.recovery_rate_pct,
+       u.outstanding_balance, u.last_claim_date, CASE WHEN b.num_bills IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM until u JOIN before b USING (patient_id)
+WHERE (u.num_bills, u.lifetime_billed, u.paid_by_patient, u.paid_by_insurance, u.recovery_rate_pct,
+       u.outstanding_balance, u.last_claim_date) IS DISTINCT FROM
+      (b.num_bills, b.lifetime_billed, b.paid_by_patient, b.paid_by_insurance, b.recovery_rate_pct,
+       b.outstanding_balance, b.last_claim_date)
+""" % tuple(EXTRACT_SQL.format(billing=f"(SELECT * FROM billing WHERE posted_at <= TIMESTAMPTZ '{{{name}}}+00')")
+            for name in ("before", "until"))
+
+
 def _visit_extract_sql() -> str:
     from wardflow.operators.appointments import LATEST_VERSIONS_SQL
     return f"""

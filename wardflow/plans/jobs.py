@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.operators import appointments as appt_ops
 from wardflow.operators import approx, quality, synthetic
 from wardflow.operators import billing as billing_ops
+from wardflow.operators import cleaning, people
 from wardflow.operators import demos
 from wardflow.operators import extract as extract_ops
 from wardflow.sources.tables import read_table
@@ -290,3 +291,34 @@ def receivables_aging(spark: SparkSession, base_dir: str,
                       as_of: dt.date | str | None = None) -> DataFrame:
     """Open bill balances by age bucket."""
     return billing_ops.receivables_aging(read_table(spark, base_dir, "billing"), as_of)
+
+
+# -- after the extract: cleaning, persons, deliveries ------------------------------
+
+def extract_delta(spark: SparkSession, base_dir: str, before: dt.datetime | str = "2025-06-01",
+                  until: dt.datetime | str = "2025-07-01") -> DataFrame:
+    """Patients whose billing figures changed between two deliveries of the extract."""
+    return extract_ops.extract_delta(*_tables(spark, base_dir, "patients", "billing"), before, until)
+
+
+def unidentified_bill_recovery(spark: SparkSession, base_dir: str,
+                               house_account: int = cleaning.HOUSE_ACCOUNT) -> DataFrame:
+    """Bills without a known patient, with the patient that their visit names."""
+    billing, patients, appointments = _tables(spark, base_dir, "billing", "patients", "appointments")
+    return cleaning.unidentified_bills(billing, patients, appointments, house_account)
+
+
+def unbilled_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed visits that no bill refers to."""
+    return cleaning.unbilled_visits(*_tables(spark, base_dir, "appointments", "billing"))
+
+
+def patient_contact_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, blank, padded, malformed and well-formed values per contact column."""
+    return cleaning.contact_quality(read_table(spark, base_dir, "patients"))
+
+
+def deidentified_extract(spark: SparkSession, base_dir: str, secret: str,
+                         smallest: int = people.SMALLEST_GROUP) -> DataFrame:
+    """The per-patient billing extract without identities and rare combinations of traits."""
+    return people.deidentified(*_tables(spark, base_dir, "patients", "billing"), secret, smallest)

@@ -36,31 +36,32 @@ def build_session(app_name: str = "wardflow", master: str | None = None,
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
+def shared_dir(spark: SparkSession, output: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: the caller must then pass explicit
-    paths, because a local temporary folder is invisible to other executors.
+    If the session names none, a folder beside ``output`` serves, which every
+    executor reaches as well. Without either this raises, because a local
+    temporary folder is invisible to other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and output:
+        configured = posixpath.join(posixpath.dirname(output.rstrip("/")), ".wardflow-checkpoints")
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass explicit output paths or "
-            "configure a shared checkpoint folder for the cluster")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share, or pass an output folder")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, into the shared folder, keeping its order.
+def computed_once(df: DataFrame, output: str | None = None) -> DataFrame:
+    """Compute ``df`` now, into the shared folder (see :func:`shared_dir`), keeping its order.
 
     Whatever uses the result afterwards reads it back instead of repeating
     the scans, joins and sorts, and errors in the data surface here.
     """
-    shared_dir(df.sparkSession)
+    shared_dir(df.sparkSession, output)
     return df.checkpoint(eager=True)
 
 
