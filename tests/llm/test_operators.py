@@ -101,6 +101,23 @@ def test_quality_on_held_out_rows(spark, sf_medium):
     assert quality.scored(_docs(spark, [None, "", "x"]), None).where("score = 0.5").count() == 3
 
 
+@pytest.mark.parametrize("texts", [[None], [""], [" \t", None], ["\n\n\n"]])
+def test_texts_without_words_have_a_quality(texts):
+    field = quality.LineField.fitted(["Good text here.\nAnd more of it.", "@@ ## @@ ##\n%% %%"], np.array([1, 0]))
+    scores = field.scores([t or "" for t in texts])
+    assert len(scores) == len(texts) and ((scores >= 0) & (scores <= 1)).all()
+
+
+def test_unlabelled_documents_and_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None, 5.0, "x"), (2, "12", None, 6.0, "y")],
+                                 "doc_id long, text string, lang string, score double, rejected string")
+    assert sorted(map(tuple, language.with_known_language(docs).collect())) == sorted(map(tuple, docs.collect()))
+    labelled = docs.withColumn("lang", F.lit("en"))
+    assert [tuple(r) for r in language.with_known_language(labelled).collect()] == [(1, "Some words.", "en", 5.0, "x")]
+    named = docs.withColumn("_key", F.lit(1)).withColumn("_digest", F.lit(2))
+    assert dedup.deduplicated(named.union(named)).orderBy("doc_id").collect() == named.orderBy("doc_id").collect()
+
+
 def test_licence_sentences_make_licences():
     def found(text):
         return licenses.licences(licenses.sentence_identifiers(text))
@@ -190,9 +207,9 @@ def test_encoding_equals_the_tokenizers_library():
 def test_neighbours_reach_nine_tenths_recall(spark, monkeypatch, block, tile):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", tile)
-    vectors = np.random.default_rng(3).standard_normal((3000, 24))
+    vectors = np.random.default_rng(3).standard_normal((3000, 64))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(3000, None), (3020, [0.0] * 24), (3040, [float("nan")] * 24), (3060, [None] * 24)]
+    odd = [(3000, None), (3020, [0.0] * 64), (3040, [float("nan")] * 64), (3060, [None] * 64)]
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>")
     found = neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()
     hits = 0

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from wardflow.llm.common import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Encoded words kept per task; the store is emptied when full.
-REMEMBERED_WORDS = 500_000
+#: Characters of encoded words kept per task, in words of up to so many; the store is emptied when full.
+REMEMBERED, LONGEST_REMEMBERED = 2_000_000, 40
 
 
 def byte_symbols() -> list[str]:
@@ -83,8 +83,23 @@ class BytePairEncoder:
         self.symbols = byte_symbols()
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, str] = {s: str(i) for s, i in self.special.items()}
+        self.known: dict[str, str] = {}
         self.chunks: dict[str, str] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the store of encoded words."""
+        self.known.clear()
+        self.known.update({s: str(i) for s, i in self.special.items()})
+        self.chunks.clear()
+        self.held = 0
+
+    def _remember(self, store: dict[str, str], text: str, ids: str) -> None:
+        if len(text) <= LONGEST_REMEMBERED:
+            if self.held > REMEMBERED:
+                self.forget()
+            store[text] = ids
+            self.held += len(text) + len(ids)
 
     def _merged(self, parts: list[str]) -> list[str]:
         """All merges on a short list of symbols: lowest rank first, leftmost first."""
@@ -121,9 +136,7 @@ class BytePairEncoder:
         symbols[-1] += self.suffix
         tokens = self.transduce(symbols) if len(symbols) > self.window else self._merged(symbols)
         ids = " ".join([str(self.ids[t]) for t in tokens if t in self.ids])
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {s: str(i) for s, i in self.special.items()}
-        self.known[word] = ids
+        self._remember(self.known, word, ids)
         return ids
 
     def words(self, text: str) -> Iterator[str]:
@@ -144,10 +157,8 @@ class BytePairEncoder:
         return " ".join(filter(None, found))
 
     def _encode_chunk(self, chunk: str) -> str:
-        if len(self.chunks) > REMEMBERED_WORDS:
-            self.chunks.clear()
         ids = " ".join([self.known.get(w) or self._encode_word(w) for w in self.words(chunk)])
-        self.chunks[chunk] = ids
+        self._remember(self.chunks, chunk, ids)
         return ids
 
 
@@ -185,6 +196,7 @@ def encoded(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
             ids = [encoder.encode(t) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids,
                                 "n_tokens": [i.count(" ") + bool(i) for i in ids]})
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids string")
 
@@ -209,6 +221,7 @@ def token_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFra
                 ids = encoder.encode(text)
                 rows.append((key, ids.count(" ") + bool(ids), digest(ids), digest(decoder.tokens(ids))))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInPandas(
         round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -38,6 +38,12 @@ def uniform(*parts: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11) + 1) / F.lit(float(2 ** 53))
 
 
+def excerpt(text: Column, length: int, *key: Column) -> Column:
+    """``length`` characters of ``text`` from a place that ``key`` decides; all of a shorter text."""
+    places = F.greatest(F.length(text) - length, F.lit(0)) + 1
+    return F.substring(text, F.ceil(uniform(*key, F.lit("excerpt")) * places).cast("int"), F.lit(length))
+
+
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays of whole numbers, of any lengths, in one compressed value."""
     head = np.array([len(arrays), *map(len, arrays)], np.int64)

@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from wardflow.llm.common import joined_by_key, read_table, staged
 from wardflow.session import work_path
 
-#: State on disk, without reserving some megabytes ahead for each of its many partitions.
+#: State on disk, with bounded memory and without reserving some megabytes ahead for each of its many partitions.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 #: Arrival files taken per micro-batch.
 FILES_PER_BATCH = 1000
@@ -101,17 +103,28 @@ def copy_groups(docs: DataFrame, digest=sha256) -> DataFrame:
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text, columns unchanged."""
-    keep = staged(copy_groups(docs).where("doc_id <=> keep_id").groupBy(
-        F.col("doc_id").alias("_key"), F.col("digest").alias("_digest")).count(), "keep")
-    same = F.col("doc_id").eqNullSafe(F.col("_key")) & (sha256(_content()) == F.col("_digest"))
-    kept = joined_by_key(docs, keep, same, "left_semi")
-    repeated = keep.where("count > 1")
-    if repeated.isEmpty():
+    """``docs`` with one row of each text, columns unchanged.
+
+    Only rows that may have to go are looked at again: the keys of dropped rows
+    are joined to the documents, and texts that are repeated with their key.
+    """
+    groups = copy_groups(docs)
+    repeated = staged(groups.where("group_size > 1").groupBy("doc_id", "digest", "keep_id").agg(
+        F.count("*").alias("rows")), "repeated-keys")
+    key, digest = f"key_{uuid.uuid4().hex}", f"digest_{uuid.uuid4().hex}"
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (sha256(_content()) == F.col(digest))
+
+    def keys(condition: str) -> DataFrame:
+        return repeated.where(condition).select(F.col("doc_id").alias(key), F.col("digest").alias(digest))
+
+    kept = joined_by_key(docs, keys("NOT doc_id <=> keep_id"), same, "left_anti")
+    several = keys("doc_id <=> keep_id AND rows > 1")
+    if several.isEmpty():
         return kept
-    return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").withColumn("_content", _content())
-        .dropDuplicates(["doc_id", "_content"]).drop("_content"))
+    content = f"content_{uuid.uuid4().hex}"
+    return kept.join(several, same, "left_anti").unionByName(
+        kept.join(several, same, "left_semi").withColumn(content, _content())
+        .dropDuplicates(["doc_id", content]).drop(content))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ gives the fewest bytes in total wins. A text is rejected when the runner-up is
 too close for the text's length.
 
 Dictionaries come from a bounded sample of labelled rows
-(``SAMPLE_ROWS`` per language, ``EXCERPT`` characters of each); every text is
-read whole when it is predicted. Defined results: a null text or one without
+(``SAMPLE_ROWS`` per language, ``EXCERPT`` characters from anywhere in each);
+every text is read whole when it is predicted. Defined results: a null text or one without
 a letter is ``und`` with score 0 and rejected; an empty training set makes
 every text ``und``; ties go to the first language in code point order.
 """
@@ -15,6 +15,7 @@ every text ``und``; ties go to the first language in code point order.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import is_held_out, read_table, uniform
+from wardflow.llm.common import excerpt, is_held_out, read_table, uniform
 
 UNDETERMINED = "und"
 #: Labelled rows per language that go into its dictionary, on average.
@@ -56,7 +57,7 @@ def language_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> dict[str, byte
     rate = F.element_at(F.create_map(*[x for lang, n in counts.items() for x in
                                        (F.lit(lang), F.lit(min(1.0, rows / n)))]), F.col("lang"))
     sample = labelled.where(uniform(F.col("doc_id"), F.lit("language sample")) <= rate).select(
-        "lang", "doc_id", F.substring("text", 1, EXCERPT).alias("text")).collect()
+        "lang", "doc_id", excerpt(F.col("text"), EXCERPT, F.col("doc_id")).alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
         texts.setdefault(row["lang"], []).append(row["text"])
@@ -91,21 +92,40 @@ class CompressionClassifier:
         return language, score, bool(others) and others[0] - best <= MARGIN * best
 
 
-def identified(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """``docs`` (``doc_id, text`` and more) with ``lang_pred, score, rejected`` in front."""
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected", "_letters")]
-    rows = docs.select(*kept, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+def identified(docs: DataFrame, samples: dict[str, bytes],
+               names: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
+    """``docs`` (``doc_id, text`` and more) with language, score and rejection in front.
+
+    ``names`` are the new columns' names; columns of ``docs`` with these names are replaced.
+    """
+    lettered = f"letters_{uuid.uuid4().hex}"
+    kept = [c for c in docs.columns if c not in names]
+    rows = docs.select(*kept, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(lettered))
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = CompressionClassifier(samples)
         for batch in batches:
             found = [model.classify(t) if letters else (UNDETERMINED, 0.0, True)
-                     for t, letters in zip(batch["text"], batch["_letters"])]
-            out = pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
+                     for t, letters in zip(batch["text"], batch[lettered])]
+            out = pd.DataFrame(found, columns=list(names))
             yield pd.concat([out, batch[kept].reset_index(drop=True)], axis=1)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
-    return rows.mapInPandas(predict, f"lang_pred string, score double, rejected boolean, {fields}")
+    added = ", ".join(f"`{name}` {kind}" for name, kind in zip(names, ("string", "double", "boolean")))
+    return rows.mapInPandas(predict, f"{added}, {fields}")
+
+
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose language cannot be told, columns unchanged.
+
+    Languages are learned from the rows that have a ``lang``. Without any such
+    row no language is known, so nothing can be rejected and all rows stay.
+    """
+    samples = language_samples(docs)
+    if not samples:
+        return docs
+    names = tuple(f"{name}_{uuid.uuid4().hex}" for name in ("language", "score", "rejected"))
+    return identified(docs, samples, names).where(~F.col(names[2])).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

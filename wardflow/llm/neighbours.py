@@ -8,8 +8,10 @@ and ranks those by their true inner product.
 
 Vectors are indexed in blocks and queries arrive in tiles, so a task holds
 one block and one tile whatever the table's size. Every row is indexed; the
-blocks' results are merged. The candidates wanted are a share of the block:
-neighbours that are barely nearer than the rest need many.
+blocks' results are merged. The candidates wanted are a share of the block,
+which a task finds out by measuring: some of its queries are compared with the
+whole block, and the share grows until ``RECALL`` of their true neighbours are
+among the candidates. Neighbours barely nearer than the rest need a large one.
 
 Defined results: null, zero and non-finite vectors take no part, nor do those
 of another length than the query's; equal scores are ranked by id; repeated
@@ -31,8 +33,10 @@ from wardflow.llm.common import read_table, staged
 NEIGHBOURS = 20
 TREES = 96
 BITS = 32
-#: Candidates per query: this share of a block, and at least so many.
-SHARE, LEAST = 0.3, 500
+#: Part of the true neighbours that the candidates must hold, and queries to measure it with.
+RECALL, MEASURED = 0.95, 50
+#: Shares of a block to try, and candidates per query at least.
+SHARES, LEAST = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8), 500
 BLOCK_ROWS, TILE_QUERIES = 16_384, 4_096
 
 RESULT = "query_id long, vec_id long, score double"
@@ -80,7 +84,21 @@ class PrefixForest:
             yield np.flatnonzero(found)
 
 
-def _search(rows: pd.DataFrame, count: int, share: float, least: int) -> pd.DataFrame:
+def sufficient_share(forest: PrefixForest, queries: np.ndarray, count: int) -> float:
+    """The smallest of ``SHARES`` whose candidates hold enough of the true neighbours; 1 if none does."""
+    some = queries[::math.ceil(len(queries) / MEASURED)]
+    count = min(count, len(forest.vectors))
+    nearest_rows = np.argpartition(-(some @ forest.vectors.T), count - 1, axis=1)[:, :count]
+    for share in SHARES:
+        wanted = math.ceil(share * len(forest.vectors))
+        found = [np.isin(near, candidates).mean()
+                 for near, candidates in zip(nearest_rows, forest.candidates(some, wanted))]
+        if np.mean(found) >= RECALL:
+            return share
+    return 1.0
+
+
+def _search(rows: pd.DataFrame, count: int, least: int) -> pd.DataFrame:
     """The best rows of one block for one tile of queries."""
     asks = rows["is_query"].to_numpy()
     if asks.all() or not asks.any():
@@ -89,7 +107,7 @@ def _search(rows: pd.DataFrame, count: int, share: float, least: int) -> pd.Data
     vectors, queries = (np.stack(rows["vector"][side].to_list()).astype(float) for side in (~asks, asks))
     forest = PrefixForest(vectors)
     found = []
-    wanted = max(least, math.ceil(share * len(ids)))
+    wanted = max(least, math.ceil(sufficient_share(forest, queries, count + 1) * len(ids)))
     for key, query, near in zip(rows["vec_id"][asks], queries, forest.candidates(queries, wanted)):
         near = near[ids[near] != key]
         rough = vectors[near] @ query
@@ -102,8 +120,7 @@ def _search(rows: pd.DataFrame, count: int, share: float, least: int) -> pd.Data
     return pd.concat(found)
 
 
-def nearest(vectors: DataFrame, is_query, count: int = NEIGHBOURS, share: float = SHARE,
-            least: int = LEAST) -> DataFrame:
+def nearest(vectors: DataFrame, is_query, count: int = NEIGHBOURS, least: int = LEAST) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the rows of ``vec_id, vector`` that ``is_query`` marks."""
     whole = F.col("vector").cast("array<double>")
     sound = vectors.select("vec_id", whole.alias("vector"), is_query.alias("asks")).where(
@@ -127,7 +144,7 @@ def nearest(vectors: DataFrame, is_query, count: int = NEIGHBOURS, share: float
     asked = rows.where("asks").select("vec_id", "vector", length, F.lit(True).alias("is_query"),
                                       every(blocks).alias("block"), dealt("tile", tiles).cast("int").alias("tile"))
     found = index.unionByName(asked).groupBy("block", "tile", "length").applyInPandas(
-        lambda part: _search(part, count, share, least), RESULT)
+        lambda part: _search(part, count, least), RESULT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
         "query_id", "rank", "vec_id", "score")
@@ -135,5 +152,5 @@ def nearest(vectors: DataFrame, is_query, count: int = NEIGHBOURS, share: float
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows of every twentieth embedding, among all embeddings."""
-    table = read_table(spark, folder, "embeddings").withColumnRenamed("embedding", "vector")
+    table = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest(table, F.col("vec_id") % 20 == 0)

@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import is_held_out, read_table, uniform
+from wardflow.llm.common import excerpt, is_held_out, read_table, uniform
 
 #: Labelled documents used for fitting, about half of either label if there are enough.
 TRAINING_DOCUMENTS = 4000
-#: Characters taken of each of them.
+#: Characters taken from anywhere in each of them.
 EXCERPT = 10_000
 #: Characters of text turned into features at once, which bounds memory.
 CHUNK = 2_000_000
@@ -67,7 +67,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     words = np.bincount(line_of, minlength=len(ends)).astype(float)
     size = word_end - word_start + 1
     look = size * 65536 + data[word_start].astype(np.int64) * 256 + data[word_end]
-    same = np.r_[False, (look[1:] == look[:-1]) & (line_of[1:] == line_of[:-1])]
+    same = np.r_[False, (look[1:] == look[:-1]) & (line_of[1:] == line_of[:-1])][:len(look)]
     ends_in_mark = (kind[word_end] == _MARK) & (size > 1)
     lone_mark = (size == 1) & (kind[word_start] == _MARK)
     per_line = [np.bincount(line_of[x], minlength=len(ends)) / np.maximum(words, 1)
@@ -165,7 +165,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DO
         min(1.0, documents / 2 / counts.get(0, 1)))
     chosen = marks.where(uniform(F.col("doc_id"), F.lit("quality sample")) <= rate)
     rows = docs.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", F.substring(F.coalesce("text", F.lit("")), 1, EXCERPT).alias("text")).collect()
+        "doc_id", "quality", excerpt(F.coalesce("text", F.lit("")), EXCERPT, F.col("doc_id")).alias("text")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return LineField.fitted([r["text"] for r in rows], np.array([r["quality"] for r in rows])) if rows else None
 
