@@ -14,7 +14,7 @@ from wardflow.llm.common import read_table, staged
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
-    return language.identified(docs, language.language_samples(docs)).where("NOT rejected").select(docs.columns)
+    return language.with_known_language(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
