@@ -14,10 +14,11 @@ ordinary aggregate with map-side partial results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.instants import utc_month
+from wardflow.functions.text import NORMALISED_SQL, normalised
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -131,6 +132,30 @@ def appointment_billing_extract(billing: DataFrame, patients: DataFrame,
         "amount_charged", "patient_paid", "insurance_paid", "bill_date", "payment_status")
 
 
+def care_episodes(appointments: DataFrame, billing: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Episodes of care: completed visits of a patient at most ``gap_days`` apart, with their bills.
+
+    Bills are summed per visit before they meet the visits, whatever patient
+    they name. Windows run over one patient's visits, not over bills, which a
+    single account may hold a large share of.
+    """
+    visits = latest_versions(appointments).where(
+        (normalised(F.col("status")) == "completed") & F.col("patient_id").isNotNull() & F.col("scheduled_at").isNotNull())
+    in_time = Window.partitionBy("patient_id").orderBy("scheduled_at")
+    pause = F.unix_micros("scheduled_at") - F.unix_micros(F.lag("scheduled_at").over(in_time))
+    begins = F.coalesce(pause > gap_days * 86_400_000_000, F.lit(True))
+    numbered = (visits.select("appointment_id", "patient_id", "scheduled_at", begins.cast("int").alias("begins"))
+                .withColumn("episode_seq", F.sum("begins").over(in_time).cast("int")))
+    charged = F.col("amount_charged")
+    bills = billing.where("appointment_id IS NOT NULL").groupBy("appointment_id").agg(
+        F.count(F.lit(1)).alias("num_bills"), F.sum(charged).alias("charged"),
+        F.sum(charged - F.col("patient_paid") - F.col("insurance_paid")).alias("outstanding"))
+    return numbered.join(bills, "appointment_id", "left").groupBy("patient_id", "episode_seq").agg(
+        F.min("scheduled_at").alias("started_at"), F.max("scheduled_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum("num_bills"), F.lit(0)).cast("long").alias("num_bills"),
+        F.sum("charged").cast(MONEY_SUM).alias("charged"), F.sum("outstanding").cast(MONEY_SUM).alias("outstanding"))
+
+
 # -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
 LATEST_VERSIONS_SQL = """
@@ -211,3 +236,26 @@ FROM ({LATEST_VERSIONS_SQL}) latest
 GROUP BY 1, 2, 3
 ORDER BY department_id ASC NULLS LAST, month ASC NULLS LAST, status ASC NULLS LAST
 """
+
+CARE_EPISODES_SQL = f"""
+WITH visits AS (
+    SELECT appointment_id, patient_id, scheduled_at FROM ({LATEST_VERSIONS_SQL}) v
+    WHERE {NORMALISED_SQL.format("status")} = 'completed' AND patient_id IS NOT NULL AND scheduled_at IS NOT NULL
+), marked AS (
+    SELECT *, COALESCE(scheduled_at > lag(scheduled_at) OVER (PARTITION BY patient_id ORDER BY scheduled_at)
+                       + INTERVAL 720 HOUR, true) AS begins FROM visits
+), numbered AS (
+    SELECT *, CAST(SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY patient_id ORDER BY scheduled_at) AS INTEGER)
+              AS episode_seq FROM marked
+), episodes AS (
+    SELECT patient_id, episode_seq, MIN(scheduled_at) AS started_at, MAX(scheduled_at) AS ended_at, COUNT(*) AS visits
+    FROM numbered GROUP BY ALL
+), bills AS (
+    SELECT n.patient_id, episode_seq, COUNT(*) AS num_bills, SUM(amount_charged) AS charged,
+           SUM(amount_charged - patient_paid - insurance_paid) AS outstanding
+    FROM numbered n JOIN billing b USING (appointment_id) GROUP BY ALL
+)
+SELECT patient_id, episode_seq, started_at, ended_at, visits, COALESCE(num_bills, 0) AS num_bills,
+       CAST(charged AS DECIMAL(28,2)) AS charged, CAST(outstanding AS DECIMAL(28,2)) AS outstanding
+FROM episodes LEFT JOIN bills USING (patient_id, episode_seq)
+"""

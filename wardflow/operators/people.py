@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.text import NORMALISED_SQL, normalised
+from wardflow.functions.text import NORMALISED_SQL, normalised, stripped
 from wardflow.operators.components import connected_components
 from wardflow.operators.extract import MONEY_SUM, patient_measures
 from wardflow.session import stored_table
@@ -59,6 +59,29 @@ def person_billing(people: DataFrame, billing: DataFrame) -> DataFrame:
         F.max("last_claim_date").alias("last_claim_date"))
 
 
+def master_records(patients: DataFrame, people: DataFrame) -> DataFrame:
+    """One record per person of ``people`` (see :func:`person_ids`) with the latest known value of every detail.
+
+    Each detail is taken on its own from the latest registration that has it.
+    Blank text, an email without ``@``, a phone number without ten digits (or
+    eleven that begin with 1) and the placeholder birth date are no values.
+    Phone numbers are all written the same way.
+    """
+    email, digits = normalised(F.col("email")), F.regexp_replace("phone", "[^0-9]", "")
+    ten = F.when(F.length(digits) == 10, digits).when(digits.rlike("^1[0-9]{10}$"), F.substring(digits, 2, 10))
+    written = {name: F.nullif(stripped(F.col(name)), F.lit("")) for name in ("first_name", "last_name", "city")}
+    details = {
+        "first_name": written["first_name"], "last_name": written["last_name"],
+        "email": F.when(F.contains(email, F.lit("@")), email),
+        "phone": F.regexp_replace(ten, "^(...)(...)", "+1-$1-$2-"),
+        "date_of_birth": F.nullif(F.col("date_of_birth"), F.lit(PLACEHOLDER_BIRTH).cast("date")),
+        "gender": normalised(F.col("gender")), "city": written["city"],
+        "insurance_type": normalised(F.col("insurance_type"))}
+    latest = [F.max(F.when(value.isNotNull(), F.struct("registered_at", "patient_id", value.alias("value"))))["value"]
+              .alias(name) for name, value in details.items()]
+    return patients.join(people, "patient_id").groupBy("person_id").agg(F.count("*").alias("registrations"), *latest)
+
+
 def deidentified(patients: DataFrame, billing: DataFrame, secret: str, smallest: int = SMALLEST_GROUP) -> DataFrame:
     """Billing measures per patient without identities.
 
@@ -85,7 +108,7 @@ def deidentified(patients: DataFrame, billing: DataFrame, secret: str, smallest:
 _EMAIL, _FIRST, _LAST, _GENDER, _INSURANCE = (
     NORMALISED_SQL.format(name) for name in ("email", "first_name", "last_name", "gender", "insurance_type"))
 
-PERSON_BILLING_SQL = f"""
+_PEOPLE = f"""
 WITH RECURSIVE known AS (
     SELECT patient_id, date_of_birth AS born, {_EMAIL} AS email, {_FIRST} AS first, {_LAST} AS last
     FROM patients WHERE date_of_birth <> DATE '{PLACEHOLDER_BIRTH}'
@@ -99,7 +122,9 @@ WITH RECURSIVE known AS (
     UNION SELECT r.patient_id, l.b FROM reached r JOIN links l ON l.a = r.other
 ), people AS (
     SELECT patient_id, MIN(other) AS person_id FROM reached GROUP BY patient_id
-), registrations AS (
+)"""
+
+PERSON_BILLING_SQL = f"""{_PEOPLE}, registrations AS (
     SELECT person_id, COUNT(*) AS registrations FROM people GROUP BY person_id
 ), bills AS (
     SELECT person_id, COUNT(*) AS num_bills, SUM(amount_charged) AS charged,
@@ -111,6 +136,32 @@ SELECT person_id, registrations, num_bills, CAST(charged AS DECIMAL(28,2)) AS li
 FROM registrations LEFT JOIN bills USING (person_id)
 """
 
+_DIGITS = "regexp_replace(phone, '[^0-9]', '', 'g')"
+
+
+def _latest(value: str) -> str:
+    return (f"(list({value} ORDER BY registered_at DESC NULLS LAST, patient_id DESC) "
+            f"FILTER (WHERE {value} IS NOT NULL))[1]")
+
+
+def _written(name: str) -> str:
+    return f"nullif(trim({name}, ' ' || chr(9) || chr(10) || chr(13)), '')"
+
+
+PATIENT_MASTER_SQL = f"""{_PEOPLE}, tidy AS (
+    SELECT person_id, patient_id, registered_at, {_written("first_name")} AS first_name,
+           {_written("last_name")} AS last_name, {_written("city")} AS city, {_GENDER} AS gender,
+           {_INSURANCE} AS insurance_type, nullif(date_of_birth, DATE '{PLACEHOLDER_BIRTH}') AS date_of_birth,
+           CASE WHEN contains({_EMAIL}, '@') THEN {_EMAIL} END AS email,
+           CASE WHEN length({_DIGITS}) = 10 OR length({_DIGITS}) = 11 AND {_DIGITS} LIKE '1%'
+                THEN '+1-' || {_DIGITS}[-10:-8] || '-' || {_DIGITS}[-7:-5] || '-' || {_DIGITS}[-4:] END AS phone
+    FROM patients JOIN people USING (patient_id)
+)
+SELECT person_id, COUNT(*) AS registrations, {", ".join(f"{_latest(name)} AS {name}" for name in (
+    "first_name", "last_name", "email", "phone", "date_of_birth", "gender", "city", "insurance_type"))}
+FROM tidy GROUP BY person_id
+"""
+
 #: With ``{secret}`` in place of the caller's secret.
 DEIDENTIFIED_SQL = f"""
 WITH traits AS (

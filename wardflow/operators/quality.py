@@ -13,6 +13,7 @@ does; the hospital tables have none.)
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,8 +141,47 @@ def extract_contract_check(extract: DataFrame, patients: DataFrame,
             .withColumn("passed", F.col("expected") == F.col("actual")))
 
 
+#: References between the tables: referring table and column, and the table whose first column is meant.
+REFERENCES = [
+    ("billing", "patient_id", "patients"), ("billing", "appointment_id", "appointments"),
+    ("appointments", "patient_id", "patients"), ("appointments", "doctor_id", "doctors"),
+    ("appointments", "department_id", "departments"), ("doctors", "department_id", "departments"),
+]
+
+
+def reference_integrity(tables: dict[str, DataFrame],
+                        references: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Missing, dangling and resolved values of every reference between ``tables``.
+
+    A referring column is counted per value first, so the join to the known ids
+    has one row per value, however often a value occurs.
+    """
+    def check(table: str, column: str, target: str) -> DataFrame:
+        values = tables[table].groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[target].select(F.col(tables[target].columns[0]).alias("id")).distinct().withColumn("known", F.lit(True))
+        absent, dangling = F.col("id").isNull(), F.col("id").isNotNull() & F.col("known").isNull()
+
+        def rows(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+        return values.join(known, "id", "left").agg(
+            rows(F.lit(True)).alias("row_count"), rows(absent).alias("missing"), rows(dangling).alias("dangling"),
+            F.count_if(dangling).alias("dangling_ids"), rows(F.col("known")).alias("resolved")).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target_table"), "*")
+
+    return reduce(DataFrame.unionByName, [check(*reference) for reference in references or REFERENCES])
+
+
 # -- the same results in portable SQL (DuckDB dialect), used by the tests --------
 
+REFERENCE_INTEGRITY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_table, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE {column} IS NULL) AS missing,
+       COUNT(*) FILTER (WHERE {column} NOT IN (SELECT {target[:-1]}_id FROM {target})) AS dangling,
+       COUNT(DISTINCT {column}) FILTER (WHERE {column} NOT IN (SELECT {target[:-1]}_id FROM {target})) AS dangling_ids,
+       COUNT(*) FILTER (WHERE {column} IN (SELECT {target[:-1]}_id FROM {target})) AS resolved
+FROM {table}""" for table, column, target in REFERENCES)
+
 NEGATIVE_COUNT_SQL = """
 SELECT CAST(COUNT(*) FILTER (WHERE amount_charged < 0) AS BIGINT) AS negative_charges FROM billing
 """

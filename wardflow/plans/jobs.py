@@ -322,3 +322,20 @@ def deidentified_extract(spark: SparkSession, base_dir: str, secret: str,
                          smallest: int = people.SMALLEST_GROUP) -> DataFrame:
     """The per-patient billing extract without identities and rare combinations of traits."""
     return people.deidentified(*_tables(spark, base_dir, "patients", "billing"), secret, smallest)
+
+
+def patient_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One clean record per real person."""
+    patients = read_table(spark, base_dir, "patients")
+    return people.master_records(patients, people.person_ids(patients))
+
+
+def care_episode_billing(spark: SparkSession, base_dir: str, gap_days: int = 30) -> DataFrame:
+    """Episodes of care with all their bills."""
+    return appt_ops.care_episodes(*_tables(spark, base_dir, "appointments", "billing"), gap_days)
+
+
+def reference_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing and dangling ids of every reference between the hospital's tables."""
+    names = ("patients", "billing", "appointments", "doctors", "departments")
+    return quality.reference_integrity(dict(zip(names, _tables(spark, base_dir, *names))))
