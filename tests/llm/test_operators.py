@@ -132,6 +132,35 @@ def test_licence_sentences_make_licences():
     assert found("a { color: #cc0; }") == []
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("Licensed under the Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License", ["CC-BY-NC-SA-3.0"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("This code uses the zlib license.", ["Zlib"]), ("Eclipse Public License - v 2.0", ["EPL-2.0"]),
+    ("Licensed under the EUPL v1.2 licence", ["EUPL-1.2"]), ("Artistic License 2.0", ["Artistic-2.0"]),
+    ("Not licensed under the GNU General Public License.", []),
+    ("// Licensed under the Apache\n// License, Version 2.0 (the \"License\");\n", ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nUse it with the GNU Affero General Public License.\n\n"
+     "Apache License\nVersion 2.0, January 2004", ["GPL-3.0", "Apache-2.0"]),
+])
+def test_more_licences_are_named(text, licence):
+    assert licenses.licences(licenses.sentence_identifiers(text)) == licence
+
+
+FULL_TEXTS = {"Apache-2.0": "Apache-2.0", "Artistic": "Artistic", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0",
+              "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+              "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}
+
+
+@pytest.mark.parametrize("name", FULL_TEXTS)
+def test_full_texts_name_only_themselves(name):
+    path = os.path.join("/usr/share/common-licenses", name)
+    if not os.path.exists(path):
+        pytest.skip("the system has no such text")
+    with open(path, encoding="utf-8", errors="replace") as file:
+        assert licenses.licences(licenses.sentence_identifiers(file.read())) == [FULL_TEXTS[name]]
+
+
 @pytest.mark.parametrize("name, version, licence", [
     ("GNU General Public License", "2", "GPL-2.0-or-later"), ("GNU General Public License", "3", "GPL-3.0-or-later"),
     ("GNU Lesser General Public License", "2.1", "LGPL-2.1-or-later"),

@@ -108,7 +108,7 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     Only rows that may have to go are looked at again: the keys of dropped rows
     are joined to the documents, and texts that are repeated with their key.
     """
-    groups = copy_groups(docs)
+    groups = staged(copy_groups(docs), "groups")  # written first, so that the join in it can split a hot text
     repeated = staged(groups.where("group_size > 1").groupBy("doc_id", "digest", "keep_id").agg(
         F.count("*").alias("rows")), "repeated-keys")
     key, digest = f"key_{uuid.uuid4().hex}", f"digest_{uuid.uuid4().hex}"

@@ -4,7 +4,10 @@ A text is cut into sentences, each is normalised, and known licence sentences
 become identifiers such as ``APACHE:2.0``. The sequence of identifiers is then
 matched against rules in order, the most specific first; identifiers that a
 rule has used are gone for the later ones. Identifiers that no rule takes are
-reported as ``unknown``.
+reported as ``unknown``. The title of a licence's full text takes the licences
+with it that this text speaks of, so the text names no licence but itself.
+Sentences that deny a licence do not count, and comment marks in front of lines
+are no part of a sentence.
 
 Defined results: null and empty texts, and texts without a licence sentence,
 have no licence. Every text is read whole.
@@ -38,8 +41,16 @@ def _versioned(name: str, gap: str) -> str:
 _NEAR = r"(?:(?!gnu |apache |mozilla ).){0,10}?"
 _GNU = r"(?:as published by the free software foundation )?(?:(?!gnu |apache |mozilla ).){0,30}?"
 
+_DATE = r" (?:\d+ )?[a-z]+ (?:19|20)\d\d"
+
 #: Identifier and the normalised sentence it stands for; a group becomes part of the identifier.
 SENTENCES = [(name, re.compile(pattern)) for name, pattern in [
+    ("AGPL-TEXT", rf"^gnu affero general public license version {_NUMBER}{_DATE}"),
+    ("LGPL-TEXT", rf"^gnu (?:lesser|library) general public license version {_NUMBER}{_DATE}"),
+    ("GPL-TEXT", rf"^gnu general public license version {_NUMBER}{_DATE}"),
+    ("GFDL-TEXT", rf"^gnu free documentation license version {_NUMBER}{_DATE}"),
+    ("APACHE-TEXT", rf"^apache license version {_NUMBER}{_DATE}"),
+    ("MPL-TEXT", rf"^mozilla public license version {_NUMBER}$"),
     ("SPDX", r"spdx license identifier:? ([a-z0-9.+-]+)"),
     ("MIT-GRANT", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("ISC-GRANT", r"permission to use copy modify and/?( or)? distribute this software for any purpose"),
@@ -55,6 +66,14 @@ SENTENCES = [(name, re.compile(pattern)) for name, pattern in [
     ("GPL", _versioned("gnu general public license", _GNU)),
     ("APACHE", _versioned("apache license", _NEAR)),
     ("MPL", _versioned("mozilla public license", _NEAR)),
+    ("GFDL", _versioned("gnu free documentation license", _GNU)),
+    ("EPL", rf"\beclipse public license(?:(?: -)? (?:v\.? ?|version )?{_NUMBER})?"),
+    ("EUPL", rf"\b(?:european union public licen[cs]e|eupl)(?:[ -]+(?:v\.? ?|version )?{_NUMBER})?"),
+    ("BSL", r"\bboost software license"),
+    ("ZLIB", r"\bzlib licen[cs]e|altered source versions must be plainly marked"),
+    ("ARTISTIC", rf"\bartistic license(?: (?:v\.? ?|version )?{_NUMBER})?"),
+    ("CC-NAME", r"\bcreative commons (attribution(?:[ -](?:noncommercial|non-commercial|noderivatives|noderivs|"
+                r"no derivatives|sharealike|share alike))*(?: \d[\d.]*)?)"),
     ("CC0", r"\bcc[ -]?0\b"),
     ("CC", r"\bcc[ -](by(?:-(?:nc|nd|sa))*\b(?:[ -]\d[\d.]*)?)"),
     ("MIT", r"\bmit license"),
@@ -73,6 +92,9 @@ RULES = [
     (("MIT-GRANT",), "MIT"),
     (("ISC-GRANT", "AS-IS"), "ISC"),
     (("ISC-GRANT",), "ISC"),
+    *[((f"{name}-TEXT",), licence) for name, licence in (
+        ("AGPL", "AGPL-{}"), ("LGPL", "LGPL-{}"), ("GPL", "GPL-{}"), ("GFDL", "GFDL-{}"), ("APACHE", "Apache-{}"),
+        ("MPL", "MPL-{}"))],
     (("AGPL", "OR-LATER"), "AGPL-{}-or-later"),
     (("LGPL", "OR-LATER"), "LGPL-{}-or-later"),
     (("GPL", "OR-LATER"), "GPL-{}-or-later"),
@@ -82,6 +104,14 @@ RULES = [
     (("GPL",), "GPL-{}-only"),
     (("APACHE",), "Apache-{}"),
     (("MPL",), "MPL-{}"),
+    (("GFDL", "OR-LATER"), "GFDL-{}-or-later"),
+    (("GFDL",), "GFDL-{}"),
+    (("EPL",), "EPL-{}"),
+    (("EUPL",), "EUPL-{}"),
+    (("BSL",), "BSL-1.0"),
+    (("ZLIB",), "Zlib"),
+    (("ARTISTIC",), "Artistic-{}"),
+    (("CC-NAME",), "CC-{}"),
     (("CC0",), "CC0-1.0"),
     (("CC",), "CC-{}"),
     (("MIT",), "MIT"),
@@ -91,6 +121,17 @@ RULES = [
     (("RESERVED",), "all-rights-reserved"),
 ]
 
+_GNU_FAMILY = {"GPL", "LGPL", "AGPL", "GFDL", "OR-LATER", "CC", "CC-NAME", "AS-IS", "NOTICE", "RESERVED"}
+#: Sentences that the full text of a licence has itself.
+WITHIN = {"AGPL-TEXT": _GNU_FAMILY, "LGPL-TEXT": _GNU_FAMILY, "GPL-TEXT": _GNU_FAMILY, "GFDL-TEXT": _GNU_FAMILY,
+          "APACHE-TEXT": {"APACHE", "AS-IS"}, "MPL-TEXT": _GNU_FAMILY | {"MPL"}}
+#: Sentences that say nothing beside a licence.
+COMMON = {"AS-IS", "NOTICE", "RESERVED", "OR-LATER"}
+#: Short forms of the words in Creative Commons names.
+CC_WORDS = [("attribution", "by"), ("non-?commercial", "nc"), ("share ?alike", "sa"), ("no ?deriv(?:ative)?s", "nd")]
+
+_DENIED = re.compile(r"\bnot (?:be |been |currently )?(?:licen[cs]ed|released|distributed|available|covered) under\b")
+_COMMENT = re.compile(r"^[ \t]*(?:/[/*]+|\*+/?|#+(?!cc0)|--+|;+|%+)[ \t]?", re.I | re.M)
 _SENTENCE_END = re.compile(r"(?<=[.!?;])\s+(?=\W*[A-Z(])|\n\s*\n")
 # #cc0 is a colour
 _DECORATION = re.compile(r"#cc0\b|[^\w\s./:+-]+", re.I)
@@ -98,14 +139,16 @@ _DECORATION = re.compile(r"#cc0\b|[^\w\s./:+-]+", re.I)
 
 def sentence_identifiers(text: str | None) -> list[tuple[str, str]]:
     """Identifier and detail (such as the version) of each licence sentence, in order."""
-    plain = _DECORATION.sub("", text or "")
-    if not HINT.search(plain):
+    if not text or not HINT.search(_DECORATION.sub("", text)):
         return []
+    plain = _DECORATION.sub("", _COMMENT.sub("", text))
     found = []
     for sentence in _SENTENCE_END.split(plain):
         if not HINT.search(sentence):
             continue
         sentence = " ".join(sentence.lower().split())
+        if _DENIED.search(sentence):
+            continue
         used: list[tuple[int, int]] = []
         here = []
         for name, pattern in SENTENCES:
@@ -124,6 +167,12 @@ def licences(identifiers: list[tuple[str, str]]) -> list[str]:
     A name without a version adds nothing if the text gives its version elsewhere.
     """
     names: list[str | None] = [name for name, _ in identifiers]
+    within: set[str] = set()
+    for at, name in enumerate(names):
+        if name in within:
+            names[at] = None
+        else:
+            within = WITHIN.get(name, set())
     versioned = {name for name, detail in identifiers if detail}
     found = {}
     for sequence, licence in RULES:
@@ -133,11 +182,17 @@ def licences(identifiers: list[tuple[str, str]]) -> list[str]:
                 names[at:at + len(sequence)] = [None] * len(sequence)
                 if not detail and len(sequence) == 1 and sequence[0] in versioned:
                     continue
+                if sequence == ("CC-NAME",):
+                    for word, short in CC_WORDS:
+                        detail = re.sub(word, short, detail)
                 if licence != "{}":
                     detail = detail.upper().replace(" ", "-")
                     if detail.isdigit():
                         detail += ".0"
                 found[at] = licence.format(detail).replace("--", "-").rstrip("-")
+    if set(found.values()) - {"all-rights-reserved"}:
+        found = {at: licence for at, licence in found.items() if licence != "all-rights-reserved"}
+        names = [None if name in COMMON else name for name in names]
     found |= {at: "unknown" for at, name in enumerate(names) if name}
     return list(dict.fromkeys(found[at] for at in sorted(found)))
 
