@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wardflow.llm.bpe import byte_symbols
-from wardflow.llm.common import packed, read_table, staged, unpacked
+from wardflow.llm.common import packed, read_table, staged, tidy, unpacked
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A portion ends at so many characters or documents.
@@ -202,7 +202,7 @@ def _portions(docs: DataFrame, tokenizers: str | None) -> DataFrame:
         if texts:
             yield from (part[columns] for part in aligner.portion(number, keys, texts))
 
-    return docs.select("doc_id", "text").mapInPandas(encode, PORTION)
+    return docs.select("doc_id", "text").mapInPandas(tidy(encode), PORTION)
 
 
 def merged_counts(runs: list[bytes]) -> bytes:

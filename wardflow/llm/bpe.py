@@ -31,7 +31,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import read_table
+from wardflow.llm.common import read_table, tidy
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of encoded words kept per task, in words of up to so many; the store is emptied when full.
@@ -198,7 +198,7 @@ def encoded(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
                                 "n_tokens": [i.count(" ") + bool(i) for i in ids]})
         encoder.forget()
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids string")
+    return docs.select("doc_id", "text").mapInPandas(tidy(encode), "doc_id long, n_tokens long, ids string")
 
 
 @lru_cache(maxsize=1)
@@ -224,7 +224,7 @@ def token_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFra
         encoder.forget()
 
     return docs.select("doc_id", "text").mapInPandas(
-        round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        tidy(round_trip), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,15 @@ characters tab to carriage return. *Held-out* rows are never learned from.
 
 from __future__ import annotations
 
+import ctypes
 import posixpath
 import uuid
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +62,23 @@ def unpacked(data: bytes) -> list[np.ndarray]:
     return np.split(numbers[1 + len(lengths):], np.cumsum(lengths)[:-1])
 
 
+def tidy(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
+    """A task's function that returns the memory it has freed to the system when it ends.
+
+    Spark keeps its Python workers from task to task. What they hold on to
+    would otherwise add up until an executor is out of memory.
+    """
+    @wraps(work)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries need it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

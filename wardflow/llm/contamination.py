@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import packed, read_table, staged, unpacked
+from wardflow.llm.common import packed, read_table, staged, tidy, unpacked
 from wardflow.llm.similarity import word_hashes
 
 #: Words in a phrase, and how far from its rarest word the others of a close match may be.
@@ -84,7 +84,7 @@ def token_index(docs: DataFrame) -> DataFrame:
         if texts:
             yield pd.DataFrame([row(number, keys, texts)], columns=names)
 
-    return staged(docs.select("doc_id", "text").mapInPandas(build, INDEX), "token-index")
+    return staged(docs.select("doc_id", "text").mapInPandas(tidy(build), INDEX), "token-index")
 
 
 class Phrases:
@@ -202,7 +202,7 @@ def phrase_matches(index: DataFrame, items: DataFrame, length: int = PHRASE, rea
                     found.insert(2, "doc_id", pd.array(keys, "Int64"))
                     yield found
 
-        return index.mapInPandas(look, FOUND)
+        return index.mapInPandas(tidy(look), FOUND)
 
     every = reduce(DataFrame.unionByName, map(search, range(blocks)))
     words = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import excerpt, is_held_out, read_table, uniform
+from wardflow.llm.common import excerpt, is_held_out, read_table, tidy, uniform
 
 UNDETERMINED = "und"
 #: Labelled rows per language that go into its dictionary, on average.
@@ -112,7 +112,7 @@ def identified(docs: DataFrame, samples: dict[str, bytes],
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
     added = ", ".join(f"`{name}` {kind}" for name, kind in zip(names, ("string", "double", "boolean")))
-    return rows.mapInPandas(predict, f"{added}, {fields}")
+    return rows.mapInPandas(tidy(predict), f"{added}, {fields}")
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import excerpt, is_held_out, read_table, uniform
+from wardflow.llm.common import excerpt, is_held_out, read_table, tidy, uniform
 
 #: Labelled documents used for fitting, about half of either label if there are enough.
 TRAINING_DOCUMENTS = 4000
@@ -180,7 +180,7 @@ def scored(docs: DataFrame, field: LineField | None) -> DataFrame:
                 found = field.scores([texts[i] for i in rows]) if field else np.full(len(rows), 0.5)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows], "score": found})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return docs.select("doc_id", "text").mapInPandas(tidy(score), "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

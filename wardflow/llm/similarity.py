@@ -35,7 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import joined_by_key, read_table, staged
+from wardflow.llm.common import joined_by_key, read_table, staged, tidy
 from wardflow.operators.components import connected_components
 
 #: Chance that a pair just at the threshold never meets.
@@ -235,7 +235,7 @@ def _sets_of(docs: DataFrame, width: int, hasher: MinHasher) -> DataFrame:
             yield pd.DataFrame(out, columns=["shingles", "set", "rows"]).assign(doc_id=batch["doc_id"].to_numpy())
 
     return docs.select("doc_id", "text").mapInPandas(
-        hashed, "doc_id long, shingles long, set long, rows array<long>")
+        tidy(hashed), "doc_id long, shingles long, set long, rows array<long>")
 
 
 def _tokens(column: pd.Series) -> list[np.ndarray]:
@@ -252,7 +252,7 @@ def _near_pivot(members: DataFrame, percent: int) -> DataFrame:
             yield batch.drop(columns="pivot").assign(near=near)
 
     return members.join(pivots, "block").mapInPandas(
-        compare, "block long, set long, tokens binary, members long, near boolean")
+        tidy(compare), "block long, set long, tokens binary, members long, near boolean")
 
 
 def _cells(members: DataFrame, far: DataFrame) -> DataFrame:
@@ -301,7 +301,7 @@ def _cell_links(cells: DataFrame, percent: int) -> DataFrame:
         if held:
             yield pd.DataFrame(search(pd.concat(held)), columns=["a", "b"], dtype="int64")
 
-    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(walk, "a long, b long")
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(tidy(walk), "a long, b long")
 
 
 def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -328,7 +328,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     members = staged(joined_by_key(docs.select("doc_id", "text"), keys, "doc_id").select(
         "block", "set", "members", "text").mapInPandas(
-            tokenised, "block long, set long, members long, tokens binary"), "tokens")
+            tidy(tokenised), "block long, set long, members long, tokens binary"), "tokens")
 
     small = members.where(F.col("members") <= CELL).select(
         "block", "set", "tokens", F.lit(False).alias("near"), F.lit(True).alias("left"),
