@@ -16,7 +16,7 @@ from wardflow.operators import appointments as appt_ops
 from wardflow.operators import approx, quality, synthetic
 from wardflow.operators import billing as billing_ops
 from wardflow.operators import cleaning, people
-from wardflow.operators import demos
+from wardflow.operators import demos, history, segments
 from wardflow.operators import extract as extract_ops
 from wardflow.sources.tables import read_table
 
@@ -339,3 +339,15 @@ def reference_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing and dangling ids of every reference between the hospital's tables."""
     names = ("patients", "billing", "appointments", "doctors", "departments")
     return quality.reference_integrity(dict(zip(names, _tables(spark, base_dir, *names))))
+
+
+# -- inputs for models and follow-up -------------------------------------------------
+
+def bill_history_features(spark: SparkSession, base_dir: str, hours: int = history.WINDOW_HOURS) -> DataFrame:
+    """Per bill, what the patient's history showed in the year before it was posted."""
+    return history.bill_history_features(*_tables(spark, base_dir, "billing", "appointments"), hours)
+
+
+def patient_segments(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Patients in a few segments of similar billing behaviour."""
+    return segments.patient_segments(extract_unsorted(spark, base_dir), k, seed)
