@@ -101,6 +101,27 @@ def test_quality_on_held_out_rows(spark, sf_medium):
     assert quality.scored(_docs(spark, [None, "", "x"]), None).where("score = 0.5").count() == 3
 
 
+def _invented_passages(random, count, mark):
+    """Made-up lines of letters for this test; junk has a mark after each word."""
+    words = ["".join(random.choice(list("aeinrst"), random.integers(2, 8))) + mark for _ in range(count * 12)]
+    return [" ".join(words[i:i + 12]) for i in range(0, len(words), 12)]
+
+
+def test_lines_of_one_text_have_their_own_quality(monkeypatch):
+    random = np.random.default_rng(1)
+    texts = ["\n".join(_invented_passages(random, 1 + n % 9, "&%" * (n % 2))) for n in range(80)]
+    field = quality.LineField.fitted(texts, np.array([1 - n % 2 for n in range(80)]))
+    mixed = "\n".join(_invented_passages(random, 6, "") + _invented_passages(random, 6, "&%"))
+    features, _, first = quality.line_features([mixed])
+    good, _ = field.marginals(features, first)
+    assert good[:6].min() > 0.8 and good[6:].max() < 0.2
+    texts = [mixed, "", "\n".join([mixed] * 30), "x\n\n"]
+    whole = field.scores(texts)
+    monkeypatch.setattr(quality, "PIECE", 50)
+    monkeypatch.setattr(quality, "CHUNK", 3000)
+    assert np.allclose(field.scores(texts), whole, atol=1e-6)
+
+
 @pytest.mark.parametrize("texts", [[None], [""], [" \t", None], ["\n\n\n"]])
 def test_texts_without_words_have_a_quality(texts):
     field = quality.LineField.fitted(["Good text here.\nAnd more of it.", "@@ ## @@ ##\n%% %%"], np.array([1, 0]))

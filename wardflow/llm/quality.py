@@ -6,8 +6,10 @@ lines' probabilities of being good, weighted by their length.
 
 Features are counts of byte classes and of repeated words, computed for all
 lines of a batch at once. The field is fitted on a bounded sample of labelled
-documents (``TRAINING_DOCUMENTS``), whose lines inherit the document's label;
-every text is read whole when it is scored. Defined results: a null or empty
+documents (``TRAINING_DOCUMENTS``), whose lines inherit the document's label.
+Short runs of lines from different documents are mixed into each sequence, so
+that the field also sees good lines turn into bad ones and back. Every text is read whole when it is scored,
+a long one in pieces that overlap. Defined results: a null or empty
 text is one empty line; without any labels every score is 0.5.
 """
 
@@ -28,6 +30,12 @@ TRAINING_DOCUMENTS = 4000
 EXCERPT = 10_000
 #: Characters of text turned into features at once, which bounds memory.
 CHUNK = 2_000_000
+#: Lines of a text that are labelled at once, and how far they see beyond both ends.
+PIECE = 2000
+MARGIN = 100
+#: Lines that stay together when the training texts are mixed, and such runs in one sequence.
+RUN = 3
+RUNS = 8
 STEPS = 300
 PENALTY = 1e-3
 
@@ -126,15 +134,19 @@ class LineField:
     @classmethod
     def fitted(cls, texts: list[str], labels: np.ndarray) -> LineField:
         """Maximum likelihood by Adam steps over all lines; documents count alike."""
-        features, _, first = line_features(texts)
-        count = np.diff(np.r_[first, len(features)])
-        truth = np.repeat(labels, count).astype(float)
-        share = np.repeat(1 / count, count) / len(texts)
-        inner = np.ones(len(features), bool)
-        inner[first] = False
+        runs = []
+        for text, label in zip(texts, labels):
+            lines = text.split("\n")
+            runs += [(lines[i:i + RUN], label, 1 / len(lines) / len(texts)) for i in range(0, len(lines), RUN)]
+        runs = [runs[i] for i in np.random.default_rng(0).permutation(len(runs))]
+        features, _, first = line_features(["\n".join(line for run, _, _ in runs[i:i + RUNS] for line in run)
+                                            for i in range(0, len(runs), RUNS)])
+        truth, share = (np.repeat([run[i] for run in runs], [len(run[0]) for run in runs]).astype(float)
+                        for i in (1, 2))
+        inner = np.setdiff1d(np.arange(len(features)), first)
         label = truth.astype(int)
         seen = np.zeros((2, 2))
-        np.add.at(seen, (label[inner], label[inner]), share[inner])
+        np.add.at(seen, (label[inner - 1], label[inner]), share[inner])
         field = cls(np.zeros(features.shape[1]), np.zeros((2, 2)))
         values = np.zeros(features.shape[1] + 4)
         mean, spread = np.zeros_like(values), np.zeros_like(values)
@@ -149,10 +161,42 @@ class LineField:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Length-weighted share of good lines in each text."""
-        features, length, first = line_features(texts)
-        good, _ = self.marginals(features, first)
-        weight = length + 1e-3
-        return np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first)
+        good_length, whole_length = np.zeros(len(texts)), np.zeros(len(texts))
+        for group in _groups(_pieces(texts)):
+            features, length, first = line_features([piece for _, _, _, piece in group])
+            good, _ = self.marginals(features, first)
+            for (number, skipped, lines, _), start in zip(group, first):
+                own = slice(start + skipped, start + skipped + lines)
+                weight = length[own] + 1e-3
+                good_length[number] += good[own] @ weight
+                whole_length[number] += weight.sum()
+        return np.clip(good_length / whole_length, 0, 1)
+
+
+def _pieces(texts: list[str]) -> Iterator[tuple[int, int, int, str]]:
+    """Each text's number, lines before its own ones, own lines, and all these with a margin after them."""
+    for number, text in enumerate(texts):
+        if text.count("\n") < PIECE:
+            yield number, 0, text.count("\n") + 1, text
+            continue
+        lines = text.split("\n")
+        for start in range(0, len(lines), PIECE):
+            before = max(start - MARGIN, 0)
+            yield (number, start - before, min(PIECE, len(lines) - start),
+                   "\n".join(lines[before:start + PIECE + MARGIN]))
+
+
+def _groups(pieces: Iterator[tuple[int, int, int, str]]) -> Iterator[list[tuple[int, int, int, str]]]:
+    """Pieces in groups whose characters and lines stay near a bound."""
+    group, size = [], 0
+    for piece in pieces:
+        group.append(piece)
+        size += len(piece[3]) + 20 * piece[2]  # a line's features take the room of many characters
+        if size >= CHUNK:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineField | None:
@@ -174,11 +218,8 @@ def scored(docs: DataFrame, field: LineField | None) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            chunk = np.cumsum([len(t) for t in texts]) // CHUNK
-            for _, rows in pd.Series(range(len(texts))).groupby(chunk):
-                found = field.scores([texts[i] for i in rows]) if field else np.full(len(rows), 0.5)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows], "score": found})
+            found = field.scores([t or "" for t in batch["text"]]) if field else 0.5
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": found})
 
     return docs.select("doc_id", "text").mapInPandas(tidy(score), "doc_id long, score double")
 
