@@ -253,4 +253,5 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data(read_table(spark, folder, "documents")).select(
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
-        F.array_join(F.concat(base, added), ",").alias("spans"))
+        F.array_join(F.concat(base, added), ",").alias("spans"),
+        (F.size(base) + F.size(added)).cast("long").alias("n_spans"))
