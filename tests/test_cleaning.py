@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from wardflow.operators.cleaning import contact_quality
+from wardflow.operators.cleaning import contact_quality, with_patients
 from wardflow.plans import exports, jobs
 from wardflow.sources.tables import read_table
 
@@ -47,3 +47,13 @@ def test_contact_details_are_counted_by_form(spark):
     found = {r.column_name: tuple(r)[1:] for r in contact_quality(table).collect()}
     assert found == {"email": (12, 1, 2, 2, 6, 2), "phone": (12, 1, 2, 1, 7, 1)}
     assert {tuple(r)[1:] for r in contact_quality(table.where("false")).collect()} == {(0,) * 6}
+
+
+def test_bills_of_one_account_are_joined_in_several_tasks(spark):
+    bills = spark.range(4000).selectExpr(
+        "id AS bill_id", "CASE WHEN id % 4 = 0 THEN NULL WHEN id % 4 = 1 THEN id ELSE 7 END AS patient_id")
+    patients = spark.createDataFrame([(7, "house"), (9, "one"), (None, "nobody")], "patient_id long, name string")
+    joined = with_patients(bills, patients, together=400)
+    assert sorted(map(str, joined.select("bill_id", "patient_id", "name").collect())) == \
+        sorted(map(str, bills.join(patients, "patient_id", "left").select("bill_id", "patient_id", "name").collect()))
+    assert max(joined.rdd.glom().map(len).collect()) < 1200  # 2,000 bills are of one account

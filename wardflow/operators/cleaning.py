@@ -16,6 +16,29 @@ CONTACT_FORMS = {
     "email": f"^[^@{WHITE_SPACE}]+@[^@{WHITE_SPACE}]+$",
     "phone": r"^\+1-[0-9]{3}-[0-9]{3}-[0-9]{4}$",
 }
+#: Bills that one task joins to their patients, about.
+BILLS_TOGETHER = 250_000
+
+
+def with_patients(billing: DataFrame, patients: DataFrame, together: int = BILLS_TOGETHER) -> DataFrame:
+    """``billing`` left-joined to ``patients``, about ``together`` bills in each task.
+
+    A patient with more than half as many, such as the house account, is
+    repeated for each share of their bills; bills without a patient are
+    spread over all tasks. The number of tasks follows the number of bills, as
+    their compressed size says little about the memory that sorting them takes.
+    """
+    most = together / 2
+    crowded = F.broadcast(billing.where("patient_id IS NOT NULL").groupBy("patient_id").count()
+                          .where(F.col("count") > most)
+                          .select("patient_id", F.ceil(F.col("count") / most).alias("shares")))
+    shares = F.when(F.col("patient_id").isNull(), F.lit(2 ** 20)).otherwise(F.coalesce("shares", F.lit(1)))
+    bills = billing.join(crowded, "patient_id", "left").withColumn(
+        "share", F.pmod(F.xxhash64("bill_id"), shares)).drop("shares").repartition(
+        billing.count() // together + 1, "patient_id", "share")
+    people = patients.where("patient_id IS NOT NULL").join(crowded, "patient_id", "left").withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))).drop("shares")
+    return bills.join(people, ["patient_id", "share"], "left").drop("share")
 
 
 def cleaned_bills(billing: DataFrame, patients: DataFrame) -> DataFrame:
@@ -32,7 +55,7 @@ def cleaned_bills(billing: DataFrame, patients: DataFrame) -> DataFrame:
               .when(F.col("on_file").isNull(), "unknown_patient")
               .when(F.col("amount_charged") < 0, "negative_charge")
               .when(F.col("patient_paid") + F.col("insurance_paid") > charge, "overpaid"))
-    return billing.join(insured, "patient_id", "left").select(
+    return with_patients(billing, insured).select(
         "bill_id", "patient_id", "insurance_type", charge.alias("amount_charged"), "patient_paid", "insurance_paid",
         "bill_date", *[normalised(F.col(name)).alias(name) for name in ("payment_status", "payment_method")],
         reason.alias("set_aside_reason"))
