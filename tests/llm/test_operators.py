@@ -318,3 +318,18 @@ def test_pipeline_runs_on_odd_tables(spark, sf_small):
     docs = corpus_pipeline.run(spark, sf_small)
     assert docs.columns == ["doc_id", "n_tokens", "ids"] and docs.count() > 0
     assert hashlib.sha256(docs.first().ids.encode()).hexdigest()
+
+
+def test_many_different_words_are_encoded_once_each():
+    own = bpe.BytePairEncoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    merged, made = own._merged, collections.Counter()
+
+    def counted(parts):
+        made["words"] += 1
+        return merged(parts)
+
+    own._merged = counted
+    letters = "bcdfghklmnprstvz"
+    text = " ".join("".join(letters[(i >> s) & 15] for s in (0, 4, 8, 12, 16)) for i in range(100_000))  # made up
+    assert own.encode(text) == own.encode(text)
+    assert made["words"] == 100_000

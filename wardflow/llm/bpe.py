@@ -35,7 +35,9 @@ from wardflow.llm.common import read_table, tidy
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters of encoded words kept per task, in words of up to so many; the store is emptied when full.
-REMEMBERED, LONGEST_REMEMBERED = 2_000_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 16_000_000, 40
+#: Documents whose ids a task holds at once.
+ROWS_AT_ONCE = 500
 
 
 def byte_symbols() -> list[str]:
@@ -103,16 +105,16 @@ class BytePairEncoder:
 
     def _merged(self, parts: list[str]) -> list[str]:
         """All merges on a short list of symbols: lowest rank first, leftmost first."""
-        rank, never = self.rank, len(self.rank)
-        ranks = [rank.get(pair, never) for pair in zip(parts, parts[1:])]
+        rank, never = self.rank.get, len(self.rank)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < never:
             at = ranks.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            whole = parts[at] = parts[at] + parts.pop(at + 1)
             del ranks[at]
             if at:
-                ranks[at - 1] = rank.get((parts[at - 1], parts[at]), never)
+                ranks[at - 1] = rank((parts[at - 1], whole), never)
             if at < len(ranks):
-                ranks[at] = rank.get((parts[at], parts[at + 1]), never)
+                ranks[at] = rank((whole, parts[at + 1]), never)
         return parts
 
     def transduce(self, symbols: Iterable[str]) -> Iterator[str]:
@@ -146,8 +148,8 @@ class BytePairEncoder:
                 yield part
             elif part:
                 # one letter at a time, so a capital sigma has one small form
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                yield from self.pieces.findall(plain)
+                plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                yield from self.pieces.findall(plain.lower())
 
     def encode(self, text: str | None) -> str:
         """The ids in decimal, joined by one space."""
@@ -193,9 +195,11 @@ def encoded(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer_path)
         for batch in batches:
-            ids = [encoder.encode(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids,
-                                "n_tokens": [i.count(" ") + bool(i) for i in ids]})
+            for start in range(0, len(batch), ROWS_AT_ONCE):  # ids take more room than their texts
+                rows = batch.iloc[start:start + ROWS_AT_ONCE]
+                ids = [encoder.encode(t) for t in rows["text"]]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "ids": ids,
+                                    "n_tokens": [i.count(" ") + bool(i) for i in ids]})
         encoder.forget()
 
     return docs.select("doc_id", "text").mapInPandas(tidy(encode), "doc_id long, n_tokens long, ids string")
